@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Mapping
 
@@ -38,6 +37,15 @@ def load(spark: SparkSession, data: TableInput, name: str) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def stream_source(data_dir: str, name: str) -> str:
+    """Path pattern under which a table's files are streamed.
+
+    A glob is used because a stream source needs a folder or pattern: it
+    matches the table whether it is one Parquet file or a folder of parts.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parquet*"
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path``, replacing any earlier version, and read it back."""
     df.write.mode("overwrite").parquet(path)
@@ -66,15 +74,3 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder under :func:`shared_dir` for one run of a job."""
     return shared_dir(spark, *parts, uuid.uuid4().hex)
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be listed with ``os``."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))
