@@ -293,3 +293,57 @@ SELECT day_of_week, CAST(n AS BIGINT) AS pizza_ct,
        CAST(((2 * n * 10000 + total) // (2 * total)) / 100 AS DECIMAL(38,2)) AS volume
 FROM h, t
 """
+
+
+# ---------------------------------------------------------------- courier performance
+
+def courier_speed(spark: SparkSession, data: TableInput) -> DataFrame:
+    """Per courier, delivered orders with a known distance and positive duration,
+    their total kilometres and minutes, and the overall speed in km/h
+    (total distance over total time, so long trips weigh more)."""
+    trips = (cleaned_dispatch(spark, data)
+             .where(F.col("cancellation").isNull() & F.col("distance").isNotNull() & (F.col("duration") > 0)))
+    per = trips.groupBy("runner_id").agg(F.count(F.lit(1)).alias("deliveries"),
+                                         F.sum("distance").alias("total_km"),
+                                         F.sum("duration").alias("total_minutes"))
+    return per.withColumn("avg_speed_kmh", F.col("total_km") * 60 / F.col("total_minutes"))
+
+
+COURIER_SPEED_SQL = """
+WITH d AS (SELECT DISTINCT * FROM runner_orders),
+c AS (SELECT runner_id,
+             CASE WHEN lower(distance) = 'null' THEN NULL
+                  ELSE TRY_CAST(trim(regexp_replace(distance, '[A-Za-z]', '', 'g')) AS DOUBLE) END AS distance,
+             CASE WHEN lower(duration) = 'null' THEN NULL
+                  ELSE TRY_CAST(trim(regexp_replace(duration, '[A-Za-z]', '', 'g')) AS DOUBLE) END AS duration
+      FROM d WHERE cancellation IS NULL OR lower(cancellation) IN ('', 'null'))
+SELECT runner_id, CAST(count(*) AS BIGINT) AS deliveries, sum(distance) AS total_km, sum(duration) AS total_minutes,
+       sum(distance) * 60 / sum(duration) AS avg_speed_kmh
+FROM c WHERE distance IS NOT NULL AND duration > 0 GROUP BY runner_id
+"""
+
+
+def pickup_minutes(spark: SparkSession, data: TableInput) -> DataFrame:
+    """Per courier, the average minutes from an order being placed to its pickup,
+    over delivered orders with a pickup time."""
+    placed = load(spark, data, "customer_orders").groupBy("order_id").agg(F.min("order_time").alias("order_time"))
+    picked = cleaned_dispatch(spark, data).where(F.col("cancellation").isNull()).select(
+        "order_id", "runner_id",
+        F.try_to_timestamp("pickup_time", F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz").alias("pickup"))
+    trips = picked.where(F.col("pickup").isNotNull()).join(placed, on="order_id", how="inner")
+    minutes = F.timestamp_diff("MICROSECOND", F.col("order_time"), F.col("pickup")) / 60_000_000
+    return trips.groupBy("runner_id").agg(F.count(F.lit(1)).alias("pickups"),
+                                          F.avg(minutes).alias("avg_pickup_minutes"))
+
+
+PICKUP_MINUTES_SQL = """
+WITH placed AS (SELECT order_id, min(order_time) AS order_time FROM customer_orders GROUP BY order_id),
+d AS (SELECT DISTINCT order_id, runner_id, pickup_time FROM runner_orders
+      WHERE cancellation IS NULL OR lower(cancellation) IN ('', 'null')),
+p AS (SELECT order_id, runner_id, TRY_CAST(pickup_time AS TIMESTAMP) AS pickup FROM d
+      WHERE pickup_time IS NOT NULL AND lower(pickup_time) <> 'null')
+SELECT runner_id, CAST(count(*) AS BIGINT) AS pickups,
+       avg((epoch_us(pickup) - epoch_us(placed.order_time)) / 60000000) AS avg_pickup_minutes
+FROM p JOIN placed ON p.order_id = placed.order_id
+WHERE pickup IS NOT NULL GROUP BY runner_id
+"""
