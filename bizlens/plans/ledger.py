@@ -350,14 +350,27 @@ FROM j
 """
 
 
+def _daily_blocks(spark: SparkSession, data: TableInput) -> DataFrame:
+    """Per customer and active day: the end-of-day balance (debit by default,
+    NULL amounts as 0), the last day it holds (the day before the next active
+    day, or the table's last date), the customer's first day, and the running
+    sum of end-of-day balances up to the end of that block of days."""
+    totals = _period_totals(spark, data, F.col("txn_date"), debit_signed(0))
+    w = Window.partitionBy("customer_id").orderBy("period")
+    blocks = totals.withColumns({
+        "_until": F.coalesce(F.date_sub(F.lead("period").over(w), 1), _last_day_in_data(spark, data)),
+        "_first": F.min("period").over(w.rowsBetween(Window.unboundedPreceding, 0)),
+    })
+    blocks = blocks.withColumn("_len", F.datediff("_until", "period") + 1)
+    return blocks.withColumn(
+        "_cum_end", F.sum(F.col("_len") * F.col("running")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+
+
 def daily_balances(spark: SparkSession, data: TableInput) -> DataFrame:
     """End-of-day balance (debit by default, NULL amounts as 0) for every calendar
     day from each customer's first transaction to the table's last date."""
-    totals = _period_totals(spark, data, F.col("txn_date"), debit_signed(0))
-    w = Window.partitionBy("customer_id").orderBy("period")
-    until = F.coalesce(F.date_sub(F.lead("period").over(w), 1), _last_day_in_data(spark, data))
-    days = F.sequence(F.col("period"), F.col("_until"))
-    return totals.withColumn("_until", until).select("customer_id", F.explode(days).alias("balance_date"),
+    blocks = _daily_blocks(spark, data)
+    return blocks.select("customer_id", F.explode(F.sequence("period", "_until")).alias("balance_date"),
                          F.col("running").alias("eod_balance"))
 
 
@@ -365,13 +378,25 @@ def rolling_30day_avg_balance(spark: SparkSession, data: TableInput, days: int =
     """Each customer's end-of-day balance and its mean over the last ``days`` days
     (fewer at the start of the customer's history), to 4 places.
 
-    This is the base of the second allocation option. The daily rows stay
-    partitioned by customer from the expansion, so the rolling window reuses
-    that partitioning.
+    This is the base of the second allocation option. The sum over the last
+    ``days`` days is the difference of two cumulative sums: the cumulative sum
+    of end-of-day balances is known in closed form inside each block of idle
+    days, and the value ``days`` rows back comes from one ``lag`` over the
+    dense daily rows, which stay partitioned by customer from the expansion.
+    Every row costs O(1), where a sliding frame would re-add ``days`` values.
     """
-    daily = daily_balances(spark, data)
-    w = Window.partitionBy("customer_id").orderBy("balance_date").rowsBetween(-(days - 1), 0)
-    return daily.withColumn("avg_30d", ratio(F.sum("eod_balance").over(w), F.count("eod_balance").over(w), 4))
+    blocks = _daily_blocks(spark, data)
+    expanded = blocks.select(
+        "customer_id", F.col("running").alias("eod_balance"), "_first",
+        (F.col("_cum_end") - F.col("_len") * F.col("running")).alias("_cum_start"),
+        F.posexplode(F.sequence("period", "_until")).alias("_pos", "balance_date"))
+    cum = F.col("_cum_start") + (F.col("_pos") + 1) * F.col("eod_balance")
+    w = Window.partitionBy("customer_id").orderBy("balance_date")
+    with_cum = expanded.withColumn("_cum", cum)
+    window_sum = F.col("_cum") - F.coalesce(F.lag("_cum", days).over(w), F.lit(0).cast("long"))
+    window_len = F.least(F.datediff("balance_date", "_first") + 1, F.lit(days))
+    return with_cum.select("customer_id", "balance_date", "eod_balance",
+                           ratio(window_sum, window_len, 4).alias("avg_30d"))
 
 
 ROLLING_30DAY_AVG_BALANCE_SQL = f"""
