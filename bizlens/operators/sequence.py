@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 
 def distinct_events(df: DataFrame, entity: str) -> DataFrame:
-    """Drop identical rows, leaving the data hash-partitioned by ``entity``.
-
-    Repartitioning by the entity first lets the deduplication and any later
-    window over the entity share one shuffle: hash partitioning on the entity
-    already satisfies the clustering both need.
+    """Drop identical rows of an entity's event history.
+
+    Deduplication hashes on every column and combines copies on the map side,
+    so a hot entity's raw rows are spread over many tasks; only the distinct
+    events, at most one per state and day for each entity, are later shuffled
+    by ``entity`` for the history windows. (Repartitioning by the entity first
+    would save that second shuffle but send all raw rows of a hot entity to
+    one task.)
     """
-    return df.repartition(entity).dropDuplicates()
+    return df.dropDuplicates()
 
 
 def entity_window(entity: str, order: Sequence[str]) -> Window:

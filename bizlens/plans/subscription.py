@@ -7,8 +7,7 @@ Input is ``subscriptions`` (one row per customer entering a plan) and the
 "All customers" is always the number of distinct customers in the whole,
 unfiltered log; it is computed once as a scalar subquery. A customer's events
 are ordered by (start_date, plan_id), which is a total order on distinct
-events. Histories are deduplicated after hashing by customer, so the
-deduplication and the per-customer windows share a single shuffle; after
+events. Histories are deduplicated before any per-customer shuffle; after
 deduplication a customer holds at most one event per plan and day, which
 bounds every window partition by the calendar rather than by data volume.
 """
@@ -40,7 +39,7 @@ ORDER = ["start_date", "plan_id"]
 
 
 def events(spark: SparkSession, data: TableInput) -> DataFrame:
-    """Distinct subscription events, hash-partitioned by customer; unknown plans kept."""
+    """Distinct subscription events; unknown plans kept."""
     return distinct_events(load(spark, data, "subscriptions"), "customer_id")
 
 
