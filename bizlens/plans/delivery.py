@@ -277,17 +277,20 @@ FROM h, t
 def weekday_volume_orders(spark: SparkSession, data: TableInput) -> DataFrame:
     """Distinct orders placed on each weekday and each day's percentage of all orders.
 
-    The count column keeps the name ``pizza_ct`` of the per-pizza report.
+    An order's lines normally share one order time; should they not, the order
+    counts once, on the weekday of its earliest line, so the weekday counts
+    always add up to the number of orders. The count column keeps the name
+    ``pizza_ct`` of the per-pizza report.
     """
-    counts = (load(spark, data, "customer_orders")
-              .groupBy(weekday_name("order_time").alias("day_of_week"))
-              .agg(F.count_distinct("order_id").alias("pizza_ct")))
+    orders = load(spark, data, "customer_orders").groupBy("order_id").agg(F.min("order_time").alias("order_time"))
+    counts = (orders.groupBy(weekday_name("order_time").alias("day_of_week"))
+              .agg(F.count(F.lit(1)).alias("pizza_ct")))
     return with_share(counts, "pizza_ct", "volume")
 
 
 WEEKDAY_VOLUME_ORDERS_SQL = """
-WITH h AS (SELECT dayname(order_time) AS day_of_week, count(DISTINCT order_id) AS n
-           FROM customer_orders GROUP BY 1),
+WITH o AS (SELECT order_id, min(order_time) AS order_time FROM customer_orders GROUP BY order_id),
+h AS (SELECT dayname(order_time) AS day_of_week, count(*) AS n FROM o GROUP BY 1),
 t AS (SELECT sum(n) AS total FROM h)
 SELECT day_of_week, CAST(n AS BIGINT) AS pizza_ct,
        CAST(((2 * n * 10000 + total) // (2 * total)) / 100 AS DECIMAL(38,2)) AS volume
