@@ -24,17 +24,12 @@ def parse_short_date(c: Column | str) -> Column:
     losing rows.
     """
     text = _col(c)
-    day = F.regexp_extract(text, SHORT_DATE_PATTERN, 1)
-    month = F.regexp_extract(text, SHORT_DATE_PATTERN, 2)
-    yy = F.regexp_extract(text, SHORT_DATE_PATTERN, 3)
-    year = F.when(yy.cast("int") < CENTURY_PIVOT, yy.cast("int") + 2000).otherwise(yy.cast("int") + 1900)
-    valid = text.rlike(SHORT_DATE_PATTERN)
-    parsed = F.when(valid, F.try_to_date(
-        F.format_string("%04d-%02d-%02d", year, month.cast("int"), day.cast("int")),
-        "yyyy-MM-dd"))
-    return F.when(text.isNull(), F.lit(None).cast("date")).when(
-        parsed.isNull(), F.raise_error(F.concat(F.lit("unparseable week_date: "), text)).cast("date")
-    ).otherwise(parsed)
+    # Spark reads a two-digit year into 2000-2099; later years move back a century.
+    parsed = F.try_to_date(text, "d/M/yy")
+    dated = F.when(F.year(parsed) >= 2000 + CENTURY_PIVOT, F.add_months(parsed, -1200)).otherwise(parsed)
+    valid = text.rlike(SHORT_DATE_PATTERN) & parsed.isNotNull()
+    return F.when(valid | text.isNull(), dated).otherwise(
+        F.raise_error(F.concat(F.lit("unparseable week_date: "), text)).cast("date"))
 
 
 def month_start(c: Column | str) -> Column:
