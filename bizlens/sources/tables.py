@@ -37,6 +37,18 @@ def load(spark: SparkSession, data: TableInput, name: str) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def register_views(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> list[str]:
+    """Register the tables of ``data_dir`` as temporary views for ``spark.sql``.
+
+    Each view reads its Parquet table with the declared schema; nothing is
+    loaded until a query runs. Returns the registered names.
+    """
+    chosen = names or sorted(SCHEMAS)
+    for name in chosen:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return chosen
+
+
 def stream_source(data_dir: str, name: str) -> str:
     """Path pattern under which a table's files are streamed.
 
