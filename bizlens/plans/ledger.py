@@ -458,34 +458,62 @@ def allocation_by_option(spark: SparkSession, data: TableInput, days: int = ROLL
     customers of the non-negative balance each option allocates for:
 
     * option 1: the balance at the end of the previous month;
-    * option 2: the mean end-of-day balance over the ``days`` days before the month;
+    * option 2: the mean end-of-day balance over the ``days`` days before the
+      month (fewer at the start of a customer's history);
     * option 3 (real time): the highest end-of-day balance reached in the month.
 
-    The three per-customer figures are stacked into one set of rows and summed
-    with a single aggregation per (customer, month), so no join is needed.
+    Months run from each customer's first month to the table's last month.
+    The figures come from balance blocks (runs of days with one end-of-day
+    balance) expanded to the months they touch, never to single days: option 1
+    takes the block holding the previous month's last day, option 2 adds each
+    block's balance times its overlap with the ``days`` days before the month,
+    option 3 takes the highest block balance within the month. Stacking the
+    three per block and aggregating once per (customer, month) needs no join
+    and computes the per-customer windows once.
     """
-    daily = rolling_30day_avg_balance(spark, data, days)
-    month = F.trunc("balance_date", "month")
-    zero = F.lit(0).cast("long")
+    blocks = _daily_blocks(spark, data).select(
+        "customer_id", F.col("period").alias("p"), F.col("_until").alias("u"), F.col("running").alias("r"),
+        F.col("_first").alias("first"))
+    step = F.expr("INTERVAL 1 MONTH")
     dec = DecimalType(38, 4)
-    peak = daily.select("customer_id", month.alias("month_start"),
-                        F.lit(None).cast("long").alias("o1"), F.lit(None).cast(dec).alias("o2"),
-                        F.col("eod_balance").alias("o3"))
-    rolling = (daily.where(F.col("balance_date") == F.last_day("balance_date"))
-               .select("customer_id", F.add_months(month, 1).alias("month_start"),
-                       F.lit(None).cast("long").alias("o1"), F.col("avg_30d").cast(dec).alias("o2"),
-                       F.lit(None).cast("long").alias("o3")))
-    prev = prev_month_balance(spark, data).select(
-        "customer_id", "month_start", F.col("prev_month_end_balance").alias("o1"),
-        F.lit(None).cast(dec).alias("o2"), F.lit(None).cast("long").alias("o3"))
-    per_customer = (peak.unionByName(rolling).unionByName(prev)
-                    .groupBy("customer_id", "month_start")
-                    .agg(F.max("o1").alias("o1"), F.max("o2").alias("o2"), F.max("o3").alias("o3")))
-    return (per_customer.where(F.col("o3").isNotNull())
+    none_long = F.lit(None).cast("long")
+    p, u, r = F.col("p"), F.col("u"), F.col("r")
+
+    def month_rows(start, end, row):
+        # One struct per month start in [start, end]; an empty range gives none.
+        months = F.when(start <= end, F.sequence(start, end, step))
+        return F.coalesce(F.transform(months, row), F.array().cast(
+            "array<struct<month_start:date,o1:bigint,o2_sum:bigint,o3:bigint>>"))
+
+    def row(o1, o2_sum, o3):
+        return lambda m: F.struct(m.alias("month_start"), o1.alias("o1"), o2_sum.alias("o2_sum"), o3.alias("o3"))
+
+    def overlap(m):
+        return F.datediff(F.least(u, F.date_sub(m, 1)), F.greatest(p, F.date_sub(m, days))) + 1
+
+    first_month = F.trunc(p, "month")
+    touched = F.concat(
+        # option 3: every month the block touches, with its balance
+        month_rows(first_month, F.trunc(u, "month"), row(none_long, none_long, r)),
+        # option 1: months whose previous day falls inside the block
+        month_rows(F.add_months(first_month, 1), F.trunc(F.date_add(u, 1), "month"), row(r, none_long, none_long)),
+        # option 2: months whose preceding window of days overlaps the block
+        month_rows(F.add_months(first_month, 1), F.trunc(F.date_add(u, days), "month"),
+                   lambda m: F.struct(m.alias("month_start"), none_long.alias("o1"),
+                                      (r * overlap(m)).alias("o2_sum"), none_long.alias("o3"))),
+    )
+    stacked = blocks.select("customer_id", "first", F.explode(touched).alias("t")).select(
+        "customer_id", "first", "t.*")
+    per_customer = (stacked.groupBy("customer_id", "month_start")
+                    .agg(F.max("first").alias("first"), F.max("o1").alias("o1"), F.sum("o2_sum").alias("o2_sum"),
+                         F.max("o3").alias("o3"))
+                    .where(F.col("o3").isNotNull()))
+    span = F.least(F.datediff("month_start", "first"), F.lit(days))
+    o2 = F.when(span > 0, ratio(F.col("o2_sum"), span, 4))
+    zero, zero_dec = F.lit(0).cast("long"), F.lit(0).cast(dec)
+    return (per_customer.withColumn("o2", o2)
             .groupBy("month_start")
             .agg(F.count(F.lit(1)).alias("customers"),
                  F.sum(F.greatest(F.coalesce("o1", zero), zero)).alias("option_1_prev_month_end"),
-                 F.sum(F.greatest(F.coalesce("o2", F.lit(0).cast(dec)), F.lit(0).cast(dec)))
-                 .cast(DecimalType(38, 4)).alias("option_2_rolling_avg"),
+                 F.sum(F.greatest(F.coalesce("o2", zero_dec), zero_dec)).cast(dec).alias("option_2_rolling_avg"),
                  F.sum(F.greatest(F.col("o3"), zero)).alias("option_3_real_time")))
-

@@ -86,3 +86,29 @@ def test_allocation_options(spark, two_customers):
     # option 3 in January: peaks 312 and 549
     assert out[1]["option_3_real_time"] == 861
     assert out[1]["option_1_prev_month_end"] == 0
+
+
+def _options_by_days(spark, data, days=30):
+    """Brute force: the three options read off the full day-by-day balances."""
+    from pyspark.sql import functions as F
+    daily = ledger.rolling_30day_avg_balance(spark, data, days)
+    month = F.trunc("balance_date", "month")
+    peak = daily.groupBy("customer_id", month.alias("month_start")).agg(F.max("eod_balance").alias("o3"))
+    ends = daily.where(F.col("balance_date") == F.last_day("balance_date")).select(
+        "customer_id", F.add_months(month, 1).alias("month_start"), F.col("eod_balance").alias("o1"),
+        F.col("avg_30d").alias("o2"))
+    joined = peak.join(ends, ["customer_id", "month_start"], "left")
+    zero = F.lit(0)
+    return joined.groupBy("month_start").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum(F.greatest(F.coalesce("o1", zero), zero)).alias("option_1_prev_month_end"),
+        F.sum(F.greatest(F.coalesce("o2", zero), zero)).cast("decimal(38,4)").alias("option_2_rolling_avg"),
+        F.sum(F.greatest("o3", zero)).alias("option_3_real_time"))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_allocation_options_match_day_by_day(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    fast = sorted(tuple(r) for r in ledger.allocation_by_option(spark, data_dir).collect())
+    slow = sorted(tuple(r) for r in _options_by_days(spark, data_dir).collect())
+    assert fast == slow
