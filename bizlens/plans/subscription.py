@@ -15,7 +15,6 @@ bounds every window partition by the calendar rather than by data volume.
 from __future__ import annotations
 
 import datetime as dt
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -370,26 +369,38 @@ def conversion_histogram_from_trial(spark: SparkSession, data: TableInput, sourc
     since the source event: 0 to ``width`` days is bucket 0 (earlier targets
     too), the next ``width`` days bucket 1, and so on.
 
-    No pairs are formed. Each target event counts the source events inside each
-    bucket's day range with a range-framed window over the customer's history
-    (one sort per customer, one frame per bucket). The number of buckets comes
-    from the data's date span, read as one scalar.
+    No pairs are formed. With C(x) the number of the customer's source events
+    on or before day x, a target on day t has C(t - w*k - 1) - C(t - w*(k+1) - 1)
+    sources in bucket k >= 1 and all others in bucket 0. Each target therefore
+    adds boundary rows t - w*k - 1 (only up to the customer's earliest source),
+    one running count over sources and boundaries evaluates C at each, and the
+    bucket counts are sums of those values with signs.
     """
     rows = _pair_inputs(spark, data, source, target)
-    span = rows.agg((F.max("day") - F.min("day")).alias("span")).first()["span"]
-    if span is None:
-        return rows.sparkSession.createDataFrame([], "window_30_days int, customer_count bigint")
-    buckets = max(1, math.ceil(span / width)) + 1
-    w = Window.partitionBy("customer_id").orderBy("day")
-    frames = {"_n0": F.sum("is_source").over(w.rangeBetween(-width, Window.unboundedFollowing))}
-    for k in range(1, buckets + 1):
-        frames[f"_n{k}"] = F.sum("is_source").over(w.rangeBetween(-(width * k + width), -(width * k + 1)))
-    counted = rows.withColumns(frames).where(F.col("is_target") == 1)
-    per_target = counted.select(F.explode(F.array(*[
-        F.struct(F.lit(k).alias("b"), F.col(f"_n{k}").alias("n")) for k in range(buckets + 1)])).alias("c"))
-    return (per_target.where(F.col("c.n") > 0)
-            .groupBy(F.col("c.b").cast("int").alias("window_30_days"))
-            .agg(F.sum("c.n").cast("long").alias("customer_count")))
+    per_customer = Window.partitionBy("customer_id")
+    events = rows.withColumns({
+        "_min_source": F.min(F.when(F.col("is_source") == 1, F.col("day"))).over(per_customer),
+        "_sources": F.sum("is_source").over(per_customer),
+    })
+    targets = events.where((F.col("is_target") == 1) & F.col("_min_source").isNotNull())
+    last_bucket = F.greatest(F.ceil((F.col("day") - F.col("_min_source")) / width) - 1, F.lit(0))
+    boundaries = targets.select(
+        "customer_id", F.explode(F.when(last_bucket >= 1, F.sequence(F.lit(1).cast("long"), last_bucket)))
+        .alias("k"), "day").select(
+        "customer_id", (F.col("day") - F.col("k") * width - 1).alias("day"), F.lit(1).alias("kind"), "k",
+        F.lit(0).cast("long").alias("is_source"))
+    sources = events.where(F.col("is_source") == 1).select(
+        "customer_id", "day", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("k"), "is_source")
+    ordered = Window.partitionBy("customer_id").orderBy("day", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    counted = boundaries.unionByName(sources).withColumn("_at_or_before", F.sum("is_source").over(ordered))
+    at_bounds = counted.where(F.col("kind") == 1).select(F.explode(F.array(
+        F.struct(F.col("k").alias("b"), F.col("_at_or_before").alias("n")),
+        F.struct((F.col("k") - 1).alias("b"), (-F.col("_at_or_before")).alias("n")))).alias("c")).select("c.*")
+    bucket_zero = targets.select(F.lit(0).cast("long").alias("b"), F.col("_sources").alias("n"))
+    return (at_bounds.unionByName(bucket_zero)
+            .groupBy(F.col("b").cast("int").alias("window_30_days"))
+            .agg(F.sum("n").cast("long").alias("customer_count"))
+            .where(F.col("customer_count") > 0))
 
 
 CONVERSION_HISTOGRAM_FROM_TRIAL_SQL = """

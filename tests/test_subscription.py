@@ -99,3 +99,32 @@ def test_pair_histogram_counts_every_pair(spark, four_customers):
     # pairs: 19 days -> 0, 121 -> 4, -41 -> 0, 61 -> 2
     assert _rows(sub.conversion_histogram_from_trial(spark, t)) == [(0, 2), (2, 1), (4, 1)]
     assert _rows(sub.days_to_convert(spark, t)) == [(40.0,)]
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_pair_jobs_match_brute_force(spark, four_customers, seed):
+    """Random histories with several trials and annual entries per customer,
+    same-day events and annual entries before trials."""
+    import math
+    import random
+
+    rng = random.Random(seed)
+    base = dt.date(2020, 1, 1)
+    rows = set()
+    for cust in range(1, 25):
+        for _ in range(rng.randint(1, 6)):
+            rows.add((cust, rng.choice([0, 0, 1, 3, 3, 4]), base + dt.timedelta(days=rng.randint(0, 400))))
+    subs = spark.createDataFrame(sorted(rows), "customer_id bigint, plan_id bigint, start_date date")
+    t = {"plans": four_customers["plans"], "subscriptions": subs}
+    buckets, total, n = {}, 0, 0
+    for c1, p1, d1 in rows:
+        for c2, p2, d2 in rows:
+            if c1 == c2 and p1 == 0 and p2 == 3:
+                days = (d2 - d1).days
+                b = max(math.ceil(days / 30) - 1, 0)
+                buckets[b] = buckets.get(b, 0) + 1
+                total, n = total + days, n + 1
+    assert _rows(sub.conversion_histogram_from_trial(spark, t)) == sorted(buckets.items())
+    from decimal import ROUND_HALF_UP, Decimal
+    expected = None if n == 0 else float((Decimal(total) / n).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+    assert _rows(sub.days_to_convert(spark, t)) == [(expected,)]
