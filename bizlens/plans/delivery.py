@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.functions.dates import weekday_name
+from bizlens.functions.numeric import pct
 from bizlens.functions.text import missing_as_null, strip_units
 from bizlens.operators.ranking import top_k
 from bizlens.operators.share import with_share
@@ -350,3 +351,71 @@ SELECT runner_id, CAST(count(*) AS BIGINT) AS pickups,
 FROM p JOIN placed ON p.order_id = placed.order_id
 WHERE pickup IS NOT NULL GROUP BY runner_id
 """
+
+
+def success_rate_by_courier(spark: SparkSession, data: TableInput) -> DataFrame:
+    """Per courier, dispatched orders, delivered orders and the delivered percentage."""
+    dispatch = cleaned_dispatch_unsorted(spark, data)
+    per = dispatch.groupBy("runner_id").agg(
+        F.count_distinct("order_id").alias("dispatched_orders"),
+        F.count_distinct(F.when(F.col("cancellation").isNull(), F.col("order_id"))).alias("delivered_orders"))
+    return per.withColumn("success_pct", pct("delivered_orders", "dispatched_orders"))
+
+
+SUCCESS_RATE_BY_COURIER_SQL = """
+WITH d AS (SELECT DISTINCT order_id, runner_id,
+                  CASE WHEN lower(cancellation) IN ('', 'null') THEN NULL ELSE cancellation END AS c
+           FROM runner_orders),
+g AS (SELECT runner_id, count(DISTINCT order_id) AS n, count(DISTINCT order_id) FILTER (WHERE c IS NULL) AS k
+      FROM d GROUP BY runner_id)
+SELECT runner_id, CAST(n AS BIGINT) AS dispatched_orders, CAST(k AS BIGINT) AS delivered_orders,
+       CAST(((2 * k * 10000 + n) // (2 * n)) / 100 AS DECIMAL(38,2)) AS success_pct
+FROM g
+"""
+
+
+def prep_by_order_size(spark: SparkSession, data: TableInput) -> DataFrame:
+    """For delivered orders with a pickup time, grouped by the number of pizzas
+    in the order: how many orders and the average minutes from placing the
+    order to its pickup (does a bigger order take longer to prepare?)."""
+    orders = load(spark, data, "customer_orders").groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("pizzas"), F.min("order_time").alias("order_time"))
+    picked = cleaned_dispatch(spark, data).where(F.col("cancellation").isNull()).select(
+        "order_id", F.try_to_timestamp("pickup_time", F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+        .alias("pickup"))
+    trips = picked.where(F.col("pickup").isNotNull()).join(orders, on="order_id", how="inner")
+    minutes = F.timestamp_diff("MICROSECOND", F.col("order_time"), F.col("pickup")) / 60_000_000
+    return trips.groupBy("pizzas").agg(F.count(F.lit(1)).alias("orders"), F.avg(minutes).alias("avg_prep_minutes"))
+
+
+PREP_BY_ORDER_SIZE_SQL = """
+WITH o AS (SELECT order_id, count(*) AS pizzas, min(order_time) AS order_time FROM customer_orders GROUP BY order_id),
+d AS (SELECT DISTINCT order_id, pickup_time FROM runner_orders
+      WHERE cancellation IS NULL OR lower(cancellation) IN ('', 'null')),
+p AS (SELECT order_id, TRY_CAST(pickup_time AS TIMESTAMP) AS pickup FROM d
+      WHERE pickup_time IS NOT NULL AND lower(pickup_time) <> 'null')
+SELECT CAST(pizzas AS BIGINT) AS pizzas, CAST(count(*) AS BIGINT) AS orders,
+       avg((epoch_us(pickup) - epoch_us(o.order_time)) / 60000000) AS avg_prep_minutes
+FROM p JOIN o ON p.order_id = o.order_id WHERE pickup IS NOT NULL GROUP BY pizzas
+"""
+
+
+def customer_avg_distance(spark: SparkSession, data: TableInput) -> DataFrame:
+    """Per customer, delivered orders with a known distance and their average distance in km."""
+    customers = load(spark, data, "customer_orders").select("order_id", "customer_id").dropDuplicates()
+    trips = (cleaned_dispatch(spark, data).where(F.col("cancellation").isNull() & F.col("distance").isNotNull())
+             .select("order_id", "distance"))
+    return (trips.join(customers, on="order_id", how="inner").groupBy("customer_id")
+            .agg(F.count(F.lit(1)).alias("orders"), F.avg("distance").alias("avg_distance_km")))
+
+
+CUSTOMER_AVG_DISTANCE_SQL = """
+WITH c AS (SELECT DISTINCT order_id, customer_id FROM customer_orders),
+d AS (SELECT order_id,
+             TRY_CAST(trim(regexp_replace(distance, '[A-Za-z]', '', 'g')) AS DOUBLE) AS distance
+      FROM (SELECT DISTINCT * FROM runner_orders)
+      WHERE (cancellation IS NULL OR lower(cancellation) IN ('', 'null'))
+        AND distance IS NOT NULL AND lower(distance) <> 'null')
+SELECT customer_id, CAST(count(*) AS BIGINT) AS orders, avg(distance) AS avg_distance_km
+FROM d JOIN c ON d.order_id = c.order_id WHERE distance IS NOT NULL GROUP BY customer_id
+"""

@@ -384,3 +384,54 @@ SELECT CAST(b AS BIGINT) AS before_sales, CAST(a AS BIGINT) AS after_sales, CAST
             AS DECIMAL(38,2)) AS change_pct
 FROM g
 """
+
+
+# The dimensions along which the before/after change is broken down.
+BREAKDOWN_DIMENSIONS = ("region", "platform", "age_band", "demographic")
+BREAKDOWN_WEEKS = 12
+
+
+def before_after_breakdown_from(clean: DataFrame, change_date: dt.date = CHANGE_DATE,
+                                weeks: int = BREAKDOWN_WEEKS,
+                                dimensions: tuple[str, ...] = BREAKDOWN_DIMENSIONS) -> DataFrame:
+    start = change_date - dt.timedelta(days=7 * weeks)
+    end = change_date + dt.timedelta(days=7 * weeks)
+    rows = clean.where((F.col("week_date") >= F.lit(start)) & (F.col("week_date") < F.lit(end)))
+    # One row per (input row, dimension): every dimension is aggregated in the same pass.
+    stacked = rows.select(
+        F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value"))
+                            for d in dimensions])).alias("dim"),
+        (F.col("week_date") < F.lit(change_date)).alias("_before"), F.col("sales").cast("long").alias("_sales"))
+    zero = F.lit(0).cast("long")
+    totals = stacked.groupBy(F.col("dim.dimension").alias("dimension"), F.col("dim.value").alias("value")).agg(
+        F.coalesce(F.sum(F.when(F.col("_before"), F.col("_sales"))), zero).alias("before_sales"),
+        F.coalesce(F.sum(F.when(~F.col("_before"), F.col("_sales"))), zero).alias("after_sales"))
+    change = F.col("after_sales") - F.col("before_sales")
+    return totals.select("dimension", "value", "before_sales", "after_sales", change.alias("sales_change"),
+                         pct(change, "before_sales").alias("change_pct"))
+
+
+def before_after_breakdown(spark: SparkSession, data: TableInput, change_date: dt.date = CHANGE_DATE,
+                           weeks: int = BREAKDOWN_WEEKS) -> DataFrame:
+    """Sales in the ``weeks`` weeks before and after ``change_date`` for every
+    region, platform, age band and demographic, with the absolute and
+    percentage change, to find the parts of the business the change hurt most."""
+    return before_after_breakdown_from(cleaned_weekly(spark, data), change_date, weeks)
+
+
+BEFORE_AFTER_BREAKDOWN_SQL = _CLEAN_CTE + """
+, w AS (SELECT * FROM clean WHERE week_date >= DATE '2020-03-23' AND week_date < DATE '2020-09-07'),
+s AS (SELECT 'region' AS dimension, region AS value, week_date, sales FROM w
+      UNION ALL SELECT 'platform', platform, week_date, sales FROM w
+      UNION ALL SELECT 'age_band', age_band, week_date, sales FROM w
+      UNION ALL SELECT 'demographic', demographic, week_date, sales FROM w),
+g AS (SELECT dimension, value,
+             CAST(coalesce(sum(sales) FILTER (WHERE week_date < DATE '2020-06-15'), 0) AS HUGEINT) AS b,
+             CAST(coalesce(sum(sales) FILTER (WHERE week_date >= DATE '2020-06-15'), 0) AS HUGEINT) AS a
+      FROM s GROUP BY dimension, value)
+SELECT dimension, value, CAST(b AS BIGINT) AS before_sales, CAST(a AS BIGINT) AS after_sales,
+       CAST(a - b AS BIGINT) AS sales_change,
+       CAST(CASE WHEN b = 0 THEN NULL ELSE sign(a - b) * ((2 * abs(a - b) * 10000 + b) // (2 * b)) / 100 END
+            AS DECIMAL(38,2)) AS change_pct
+FROM g
+"""

@@ -53,7 +53,7 @@ def assert_same(df, data_dir: str, sql: str, *, allow_empty: bool = False):
     assert list(df.columns) == cols, (df.columns, cols)
     g, e = normalise(got), normalise(expected)
     if not allow_empty:
-        assert e, "reference SQL returned no rows"
+        assert e, "the SQL answer has no rows, so the comparison would prove nothing"
     if g != e:
         missing = [r for r in e if r not in g][:5]
         extra = [r for r in g if r not in e][:5]

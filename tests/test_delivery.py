@@ -21,6 +21,9 @@ CASES = [
     (delivery.weekday_volume_orders, delivery.WEEKDAY_VOLUME_ORDERS_SQL),
     (delivery.courier_speed, delivery.COURIER_SPEED_SQL),
     (delivery.pickup_minutes, delivery.PICKUP_MINUTES_SQL),
+    (delivery.success_rate_by_courier, delivery.SUCCESS_RATE_BY_COURIER_SQL),
+    (delivery.prep_by_order_size, delivery.PREP_BY_ORDER_SIZE_SQL),
+    (delivery.customer_avg_distance, delivery.CUSTOMER_AVG_DISTANCE_SQL),
 ]
 
 

@@ -20,6 +20,7 @@ CASES = [
     (retail.avg_transaction, retail.AVG_TRANSACTION_SQL),
     (retail.avg_transaction_exact, retail.AVG_TRANSACTION_EXACT_SQL),
     (retail.before_after_sales, retail.BEFORE_AFTER_SALES_SQL),
+    (retail.before_after_breakdown, retail.BEFORE_AFTER_BREAKDOWN_SQL),
 ]
 
 
