@@ -444,3 +444,55 @@ DOWNGRADES_BY_EVENT_DATE_SQL = _DOWNGRADE_CTE + """
 SELECT CAST(count(*) AS BIGINT) AS downgrade_ct FROM o
 WHERE plan_id = 2 AND next_plan = 1 AND year(next_start) = 2020
 """
+
+
+def payments(spark: SparkSession, data: TableInput, year: int = REPORT_YEAR) -> DataFrame:
+    """Every payment made in ``year``, under these billing rules:
+
+    * the free trial and churn are never paid; churn stops payments at once;
+    * monthly plans are paid on their start day and then monthly on the same
+      day of the month (the 31st becomes the month's last day), the yearly
+      plan on its start day and then yearly;
+    * a move up from the standard monthly plan starts at once, and its first
+      payment is reduced by the standard price already paid that month;
+    * a move from premium monthly to premium yearly starts at the end of the
+      paid month: on the first monthly billing day on or after the move;
+    * every other move (downgrades included) starts at once.
+
+    Events are the distinct known-plan events ordered by (start_date,
+    plan_id). Each paid event's billing days are generated with ``sequence``
+    up to the day the next event takes effect, so a customer's payments are
+    bounded by the calendar.
+    """
+    prices = load(spark, data, "plans").select("plan_id", "plan_name", "price")
+    hist = events(spark, data).join(prices, on="plan_id", how="inner")
+    w = Window.partitionBy("customer_id").orderBy(*ORDER)
+    hist = hist.withColumns({"_prev_plan": F.lag("plan_id").over(w), "_prev_start": F.lag("start_date").over(w),
+                             "_prev_price": F.lag("price").over(w)})
+    # First monthly billing day of the previous plan on or after this event's day.
+    base = F.greatest(F.floor(F.months_between("start_date", "_prev_start")), F.lit(1)).cast("int")
+    billing = [F.add_months("_prev_start", base + i) for i in range(3)]
+    next_billing = F.when(billing[0] >= F.col("start_date"), billing[0]).when(
+        billing[1] >= F.col("start_date"), billing[1]).otherwise(billing[2])
+    deferred = (F.col("_prev_plan") == PREMIUM_MONTHLY) & (F.col("plan_id") == PREMIUM_YEARLY)
+    hist = hist.withColumn("_effective", F.when(deferred, next_billing).otherwise(F.col("start_date")))
+    year_start, year_end = dt.date(year, 1, 1), dt.date(year, 12, 31)
+    hist = hist.withColumn("_until", F.coalesce(F.date_sub(F.lead("_effective").over(w), 1), F.lit(year_end)))
+    paid = hist.where((F.col("price") > 0) & (F.col("_until") >= F.col("_effective")))
+    step = F.when(F.col("plan_id") == PREMIUM_YEARLY, 12).otherwise(1)
+    last = F.least(F.col("_until"), F.lit(year_end))
+    count = F.floor(F.months_between(last, "_effective") / step).cast("int") + 1
+    paid = paid.withColumns({"_step": step, "_count": count})
+    dates = paid.select(
+        "customer_id", "plan_id", "plan_name", "price", "start_date", "_prev_plan", "_prev_start", "_prev_price",
+        "_effective", "_until",
+        F.posexplode(F.sequence(F.lit(0), F.greatest(F.col("_count"), F.lit(0)))).alias("_k", "_unused"), "_step")
+    dates = dates.withColumn("payment_date", F.add_months("_effective", F.col("_k") * F.col("_step")))
+    dates = dates.where((F.col("payment_date") <= F.col("_until")) & (F.col("payment_date") >= F.lit(year_start))
+                        & (F.col("payment_date") <= F.lit(year_end)))
+    reduced = ((F.col("_k") == 0) & (F.col("_prev_plan") == STANDARD_MONTHLY) & (F.col("plan_id") != CHURN)
+               & (F.col("_prev_start") < F.col("start_date")) & (F.col("price") > F.col("_prev_price")))
+    amount = F.when(reduced, F.col("price") - F.col("_prev_price")).otherwise(F.col("price")).cast("decimal(10,2)")
+    out = dates.select("customer_id", "plan_id", "plan_name", "payment_date", amount.alias("amount"))
+    order = Window.partitionBy("customer_id").orderBy("payment_date", "plan_id")
+    return out.withColumn("payment_order", F.row_number().over(order))

@@ -128,3 +128,75 @@ def test_pair_jobs_match_brute_force(spark, four_customers, seed):
     from decimal import ROUND_HALF_UP, Decimal
     expected = None if n == 0 else float((Decimal(total) / n).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
     assert _rows(sub.days_to_convert(spark, t)) == [(expected,)]
+
+
+def _payments_by_hand(rows, prices, year):
+    """Straightforward day-by-day reading of the billing rules."""
+    import calendar
+
+    def add_months(d, n):
+        m = d.month - 1 + n
+        y, m = d.year + m // 12, m % 12 + 1
+        return dt.date(y, m, min(d.day, calendar.monthrange(y, m)[1]))
+
+    out = []
+    by_customer = {}
+    for c, p, d in sorted(set(rows)):
+        if p in prices:
+            by_customer.setdefault(c, []).append((d, p))
+    for c, evs in by_customer.items():
+        evs.sort()
+        eff = []
+        for i, (d, p) in enumerate(evs):
+            e = d
+            if i and evs[i - 1][1] == 2 and p == 3:
+                k = 1
+                while add_months(evs[i - 1][0], k) < d:
+                    k += 1
+                e = add_months(evs[i - 1][0], k)
+            eff.append(e)
+        for i, (d, p) in enumerate(evs):
+            if not prices[p]:
+                continue
+            until = eff[i + 1] - dt.timedelta(days=1) if i + 1 < len(evs) else dt.date(year, 12, 31)
+            step = 12 if p == 3 else 1
+            k = 0
+            while True:
+                pay = add_months(eff[i], k * step)
+                if pay > until or pay > dt.date(year, 12, 31):
+                    break
+                if pay.year == year:
+                    amount = prices[p]
+                    if (k == 0 and i and evs[i - 1][1] == 1 and evs[i - 1][0] < d
+                            and prices[p] > prices[1]):
+                        amount = prices[p] - prices[1]
+                    out.append((c, p, pay, round(amount, 2)))
+                k += 1
+    return sorted(out)
+
+
+@pytest.mark.parametrize("seed", [4, 5, 6])
+def test_payments_match_hand_reading(spark, seed):
+    import random
+
+    rng = random.Random(seed)
+    prices = {0: 0.0, 1: 9.9, 2: 19.9, 3: 199.0, 4: None}
+    plans = spark.createDataFrame([(k, f"plan {k}", v) for k, v in prices.items()],
+                                  "plan_id bigint, plan_name string, price double")
+    rows = []
+    for cust in range(1, 40):
+        d = dt.date(2019, 11, 1) + dt.timedelta(days=rng.randint(0, 300))
+        rows.append((cust, 0, d))
+        plan = 0
+        for _ in range(rng.randint(0, 4)):
+            d = d + dt.timedelta(days=rng.choice([0, 7, 15, 31, 45, 120, 200]))
+            plan = rng.choice([p for p in (1, 2, 3, 4) if p != plan])
+            rows.append((cust, plan, d))
+            if plan == 4:
+                break
+        if rng.random() < 0.2:
+            rows.append(rows[-1])
+    subs = spark.createDataFrame(rows, "customer_id bigint, plan_id bigint, start_date date")
+    got = sorted((r["customer_id"], r["plan_id"], r["payment_date"], float(r["amount"]))
+                 for r in sub.payments(spark, {"plans": plans, "subscriptions": subs}).collect())
+    assert got == _payments_by_hand(rows, prices, 2020)
