@@ -42,13 +42,15 @@ def with_neighbours(df: DataFrame, entity: str, order: Sequence[str], columns: S
     return df.withColumns(extra)
 
 
-def merge_runs(df: DataFrame, entity: str, state: str, start: str, end: str) -> DataFrame:
+def merge_runs(df: DataFrame, entity: str, state: str, start: str, end: str,
+               carry: Sequence[str] = ()) -> DataFrame:
     """Merge back-to-back rows of one entity that share a non-NULL ``state``.
 
     Rows are ordered by (start, end). A run is a maximal sequence of
     consecutive rows with the same non-NULL state; a NULL state breaks runs and
     belongs to none. Returns one row per run: entity, state, start of its
-    first row and end of its last row.
+    first row and end of its last row, plus the ``carry`` columns, which must
+    be constant within an entity (for example its region).
     """
     w = entity_window(entity, [start, end])
     prev_state = F.lag(state).over(w)
@@ -56,7 +58,7 @@ def merge_runs(df: DataFrame, entity: str, state: str, start: str, end: str) ->
     numbered = df.withColumn("_run", F.sum(new_run).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return (
         numbered.where(F.col(state).isNotNull())
-        .groupBy(entity, "_run", state)
+        .groupBy(entity, *carry, "_run", state)
         .agg(F.min(start).alias(start),
              F.max(F.struct(F.col(start), F.col(end))).getField(end).alias(end))
         .drop("_run")

@@ -435,3 +435,39 @@ SELECT dimension, value, CAST(b AS BIGINT) AS before_sales, CAST(a AS BIGINT) AS
             AS DECIMAL(38,2)) AS change_pct
 FROM g
 """
+
+
+def before_after_by_year_from(clean: DataFrame, change_date: dt.date = CHANGE_DATE,
+                              weeks: int = CHANGE_WEEKS) -> DataFrame:
+    week = change_date.isocalendar()[1]
+    wk = F.col("week_number")
+    rows = clean.where((wk >= week - weeks) & (wk < week + weeks))
+    sales = F.col("sales").cast("long")
+    zero = F.lit(0).cast("long")
+    totals = rows.groupBy("calendar_year").agg(
+        F.coalesce(F.sum(F.when(wk < week, sales)), zero).alias("before_sales"),
+        F.coalesce(F.sum(F.when(wk >= week, sales)), zero).alias("after_sales"))
+    change = F.col("after_sales") - F.col("before_sales")
+    return totals.select("calendar_year", "before_sales", "after_sales", change.alias("sales_change"),
+                         pct(change, "before_sales").alias("change_pct"))
+
+
+def before_after_by_year(spark: SparkSession, data: TableInput, change_date: dt.date = CHANGE_DATE,
+                         weeks: int = CHANGE_WEEKS) -> DataFrame:
+    """For every year, sales in the ``weeks`` ISO weeks before and after the ISO
+    week of ``change_date``, with the change, so the year of the change can be
+    compared with the same weeks of other years."""
+    return before_after_by_year_from(cleaned_weekly(spark, data), change_date, weeks)
+
+
+BEFORE_AFTER_BY_YEAR_SQL = _CLEAN_CTE + """
+, g AS (SELECT calendar_year,
+               CAST(coalesce(sum(sales) FILTER (WHERE week_number < 25), 0) AS HUGEINT) AS b,
+               CAST(coalesce(sum(sales) FILTER (WHERE week_number >= 25), 0) AS HUGEINT) AS a
+        FROM clean WHERE week_number >= 21 AND week_number < 29 GROUP BY calendar_year)
+SELECT calendar_year, CAST(b AS BIGINT) AS before_sales, CAST(a AS BIGINT) AS after_sales,
+       CAST(a - b AS BIGINT) AS sales_change,
+       CAST(CASE WHEN b = 0 THEN NULL ELSE sign(a - b) * ((2 * abs(a - b) * 10000 + b) // (2 * b)) / 100 END
+            AS DECIMAL(38,2)) AS change_pct
+FROM g
+"""

@@ -21,6 +21,7 @@ CASES = [
     (retail.avg_transaction_exact, retail.AVG_TRANSACTION_EXACT_SQL),
     (retail.before_after_sales, retail.BEFORE_AFTER_SALES_SQL),
     (retail.before_after_breakdown, retail.BEFORE_AFTER_BREAKDOWN_SQL),
+    (retail.before_after_by_year, retail.BEFORE_AFTER_BY_YEAR_SQL),
 ]
 
 
