@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def distinct_events(df: DataFrame, entity: str) -> DataFrame:
+def distinct_events(df: DataFrame) -> DataFrame:
     """Drop identical rows of an entity's event history.
 
     Deduplication hashes on every column and combines copies on the map side,
     so a hot entity's raw rows are spread over many tasks; only the distinct
     events, at most one per state and day for each entity, are later shuffled
-    by ``entity`` for the history windows. (Repartitioning by the entity first
+    by entity for the history windows. (Repartitioning by the entity first
     would save that second shuffle but send all raw rows of a hot entity to
     one task.)
     """

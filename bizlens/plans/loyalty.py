@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.operators.ranking import rows_at_extreme, top_k, top_per_group_with_ties
@@ -275,3 +275,49 @@ WHERE p.order_date BETWEEN mem.join_date AND mem.join_date + INTERVAL 7 DAY
   AND p.order_date BETWEEN DATE '2021-01-01' AND DATE '2021-01-31'
 GROUP BY p.customer_id
 """
+
+
+def member_flags(spark: SparkSession, data: TableInput) -> DataFrame:
+    """Every counted purchase with its product, price and whether the customer
+    was a member on that day (``Y`` from the join date on, else ``N``)."""
+    rows = counted_purchases(spark, data).join(distinct_members(spark, data), on="customer_id", how="left")
+    member = F.when(F.col("join_date").isNotNull() & (F.col("order_date") >= F.col("join_date")), "Y").otherwise("N")
+    return rows.select("customer_id", "order_date", "product_name", "price", member.alias("member"))
+
+
+MEMBER_FLAGS_SQL = """
+WITH mem AS (SELECT DISTINCT customer_id, join_date FROM members)
+SELECT p.customer_id, p.order_date, m.product_name, m.price,
+       CASE WHEN mem.join_date IS NOT NULL AND p.order_date >= mem.join_date THEN 'Y' ELSE 'N' END AS member
+FROM purchases p JOIN menu m ON p.product_id = m.product_id
+LEFT JOIN mem ON p.customer_id = mem.customer_id
+"""
+
+
+def member_ranking(spark: SparkSession, data: TableInput) -> DataFrame:
+    """As :func:`member_flags`, plus ``ranking``: the position of the purchase
+    day among the customer's member days (1 for the first day as a member,
+    same-day purchases share it); NULL for purchases made before joining.
+
+    Days are ranked over distinct (customer, day) pairs, which are bounded by
+    the calendar, and joined back, so no window holds a customer's raw rows.
+    """
+    flags = member_flags(spark, data)
+    days = flags.where(F.col("member") == "Y").select("customer_id", "order_date").distinct()
+    ranked = days.withColumn("ranking", F.dense_rank().over(
+        Window.partitionBy("customer_id").orderBy("order_date")).cast("int"))
+    return flags.join(ranked, on=["customer_id", "order_date"], how="left").select(
+        "customer_id", "order_date", "product_name", "price", "member", "ranking")
+
+
+MEMBER_RANKING_SQL = """
+WITH mem AS (SELECT DISTINCT customer_id, join_date FROM members),
+f AS (SELECT p.customer_id, p.order_date, m.product_name, m.price,
+             CASE WHEN mem.join_date IS NOT NULL AND p.order_date >= mem.join_date THEN 'Y' ELSE 'N' END AS member
+      FROM purchases p JOIN menu m ON p.product_id = m.product_id
+      LEFT JOIN mem ON p.customer_id = mem.customer_id)
+SELECT *, CAST(CASE WHEN member = 'Y'
+                    THEN dense_rank() OVER (PARTITION BY customer_id, member ORDER BY order_date) END AS INTEGER)
+          AS ranking
+FROM f
+"""

@@ -39,7 +39,7 @@ ORDER = ["start_date", "plan_id"]
 
 def events(spark: SparkSession, data: TableInput) -> DataFrame:
     """Distinct subscription events; unknown plans kept."""
-    return distinct_events(load(spark, data, "subscriptions"), "customer_id")
+    return distinct_events(load(spark, data, "subscriptions"))
 
 
 def known_events(spark: SparkSession, data: TableInput) -> DataFrame:

@@ -18,6 +18,8 @@ CASES = [
     (loyalty.points, loyalty.POINTS_SQL),
     (loyalty.promo_points, loyalty.PROMO_POINTS_SQL),
     (loyalty.promo_window_points, loyalty.PROMO_WINDOW_POINTS_SQL),
+    (loyalty.member_flags, loyalty.MEMBER_FLAGS_SQL),
+    (loyalty.member_ranking, loyalty.MEMBER_RANKING_SQL),
 ]
 
 
@@ -74,3 +76,13 @@ def test_known_answers(spark, small_diner):
 def test_top_k_ties_by_name(spark, small_diner):
     out = [tuple(r) for r in loyalty.top_product(spark, small_diner, k=3).collect()]
     assert out == [("ramen", 8), ("curry", 4), ("sushi", 3)]
+
+
+def test_member_ranking_by_hand(spark, small_diner):
+    rows = sorted((r["customer_id"], r["order_date"].day, r["order_date"].month, r["product_name"], r["member"],
+                   r["ranking"]) for r in loyalty.member_ranking(spark, small_diner).collect())
+    a = [r for r in rows if r[0] == "A"]
+    # A joined on Jan 7: the curry that day is rank 1, Jan 10 rank 2, both Jan 11 ramens rank 3
+    assert [(r[1], r[4], r[5]) for r in a] == [(1, "N", None), (1, "N", None), (7, "Y", 1), (10, "Y", 2),
+                                                 (11, "Y", 3), (11, "Y", 3)]
+    assert all(r[4] == "N" and r[5] is None for r in rows if r[0] == "C")
