@@ -53,8 +53,8 @@ def _t(day, hour):
 
 @pytest.fixture
 def small_kitchen(spark):
-    """Ten orders with every null spelling, repeated items, unit suffixes and
-    both kinds of cancellation."""
+    """Ten orders, made up for the test, with every null spelling, repeated
+    items, unit suffixes and both kinds of cancellation."""
     items = [
         (1, 101, 1, "", "", _t(1, 18)), (2, 101, 1, "", "", _t(1, 19)),
         (3, 102, 1, "", "", _t(2, 23)), (3, 102, 2, "", None, _t(2, 23)),

@@ -36,6 +36,7 @@ def _d(m, d):
 
 @pytest.fixture
 def two_customers(spark):
+    # Two customers' transactions, made up for the test.
     rows = [(1, _d(1, 2), "deposit", 312), (1, _d(3, 5), "purchase", 612), (1, _d(3, 17), "deposit", 324),
             (1, _d(3, 19), "purchase", 664), (2, _d(1, 3), "deposit", 549), (2, _d(3, 24), "deposit", 61)]
     return {"customer_transactions": spark.createDataFrame(
@@ -60,8 +61,8 @@ def test_known_answers(spark, two_customers):
 
 
 def test_unknown_and_null_types(spark):
-    """Unknown and NULL types: debits by default, nothing under the strict rule;
-    NULL amounts add nothing."""
+    """Made-up rows with unknown and NULL types (debits by default, nothing
+    under the strict rule) and NULL amounts (add nothing)."""
     rows = [(1, _d(1, 1), "deposit", 100), (1, _d(1, 2), "transfer", 30), (1, _d(1, 3), None, 20),
             (1, _d(2, 1), "deposit", None), (1, _d(4, 1), "withdrawal", 0)]
     t = {"customer_transactions": spark.createDataFrame(

@@ -36,8 +36,8 @@ def _d(day, month=1):
 
 @pytest.fixture
 def small_diner(spark):
-    """The classic three-customer diner: a first-day tie, repeated rows, a
-    non-member, a purchase on the join day and one exactly a week after."""
+    """A three-customer diner, made up for the test: a first-day tie, repeated
+    rows, a non-member, a purchase on the join day and one exactly a week after."""
     menu = spark.createDataFrame([(1, "sushi", 10), (2, "curry", 15), (3, "ramen", 12)],
                                  "product_id bigint, product_name string, price int")
     rows = [("A", _d(1), 1), ("A", _d(1), 2), ("A", _d(7), 2), ("A", _d(10), 3), ("A", _d(11), 3),

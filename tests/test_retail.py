@@ -42,8 +42,9 @@ def test_clean_writes_and_matches(spark, request, which, scratch_dir):
 
 @pytest.fixture
 def small_weeks(spark):
-    """Padded and unpadded dates, a 19xx year, ISO week 53, every segment
-    spelling, a zero-transaction row, a third platform and a repeated row."""
+    """Weekly rows made up for the test: padded and unpadded dates, a 19xx year,
+    ISO week 53, every segment spelling, a zero-transaction row, a third
+    platform and a repeated row."""
     rows = [("3/5/21", "ASIA", "Retail", "C1", 3, 100), ("03/05/21", "ASIA", "Retail", "F2", 4, 50),
             ("28/12/20", "ASIA", "Shopify", "C3", 2, 40), ("7/9/98", "ASIA", "Retail", "F4", 1, 10),
             ("3/5/21", "ASIA", "Retail", "null", 1, 5), ("3/5/21", "ASIA", "Marketplace", None, 0, 0),

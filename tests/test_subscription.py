@@ -48,7 +48,7 @@ def _d(y, m, d):
 
 @pytest.fixture
 def four_customers(spark):
-    """Four representative histories plus a repeated row and an unknown plan."""
+    """Four histories made up for the test, plus a repeated row and an unknown plan."""
     plans = spark.createDataFrame(
         [(0, "trial", 0.0), (1, "basic monthly", 9.9), (2, "pro monthly", 19.9), (3, "pro annual", 199.0),
          (4, "churn", None)], "plan_id bigint, plan_name string, price double")
