@@ -301,16 +301,25 @@ FROM h, t
 
 # ---------------------------------------------------------------- courier performance
 
+def _decimal_ratio(num, den, scale: int):
+    """``num / den`` for decimal sums, rounded half away from zero; NULL on a zero divisor."""
+    return F.round(F.try_divide(num, den), scale).cast(f"decimal(38,{scale})")
+
+
+KM = "decimal(18,6)"
+
+
 def courier_speed(spark: SparkSession, data: TableInput) -> DataFrame:
     """Per courier, delivered orders with a known distance and positive duration,
-    their total kilometres and minutes, and the overall speed in km/h
-    (total distance over total time, so long trips weigh more)."""
+    their total kilometres and minutes, and the overall speed in km/h (total
+    distance over total time, so long trips weigh more). Sums are exact
+    decimals, so the answer does not depend on how the rows are partitioned."""
     trips = (cleaned_dispatch(spark, data)
              .where(F.col("cancellation").isNull() & F.col("distance").isNotNull() & (F.col("duration") > 0)))
     per = trips.groupBy("runner_id").agg(F.count(F.lit(1)).alias("deliveries"),
-                                         F.sum("distance").alias("total_km"),
-                                         F.sum("duration").alias("total_minutes"))
-    return per.withColumn("avg_speed_kmh", F.col("total_km") * 60 / F.col("total_minutes"))
+                                         F.sum(F.col("distance").cast(KM)).alias("total_km"),
+                                         F.sum(F.col("duration").cast(KM)).alias("total_minutes"))
+    return per.withColumn("avg_speed_kmh", _decimal_ratio(F.col("total_km") * 60, F.col("total_minutes"), 2))
 
 
 COURIER_SPEED_SQL = """
@@ -321,8 +330,10 @@ c AS (SELECT runner_id,
              CASE WHEN lower(duration) = 'null' THEN NULL
                   ELSE TRY_CAST(trim(regexp_replace(duration, '[A-Za-z]', '', 'g')) AS DOUBLE) END AS duration
       FROM d WHERE cancellation IS NULL OR lower(cancellation) IN ('', 'null'))
-SELECT runner_id, CAST(count(*) AS BIGINT) AS deliveries, sum(distance) AS total_km, sum(duration) AS total_minutes,
-       sum(distance) * 60 / sum(duration) AS avg_speed_kmh
+SELECT runner_id, CAST(count(*) AS BIGINT) AS deliveries, sum(CAST(distance AS DECIMAL(18,6))) AS total_km,
+       sum(CAST(duration AS DECIMAL(18,6))) AS total_minutes,
+       CAST(round(sum(CAST(distance AS DECIMAL(18,6))) * 60 / sum(CAST(duration AS DECIMAL(18,6))), 2)
+            AS DECIMAL(38,2)) AS avg_speed_kmh
 FROM c WHERE distance IS NOT NULL AND duration > 0 GROUP BY runner_id
 """
 
@@ -335,9 +346,11 @@ def pickup_minutes(spark: SparkSession, data: TableInput) -> DataFrame:
         "order_id", "runner_id",
         F.try_to_timestamp("pickup_time", F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz").alias("pickup"))
     trips = picked.where(F.col("pickup").isNotNull()).join(placed, on="order_id", how="inner")
-    minutes = F.timestamp_diff("MICROSECOND", F.col("order_time"), F.col("pickup")) / 60_000_000
-    return trips.groupBy("runner_id").agg(F.count(F.lit(1)).alias("pickups"),
-                                          F.avg(minutes).alias("avg_pickup_minutes"))
+    micros = F.timestamp_diff("MICROSECOND", F.col("order_time"), F.col("pickup"))
+    per = trips.groupBy("runner_id").agg(F.count(F.lit(1)).alias("pickups"),
+                                         F.sum(micros).cast("decimal(38,0)").alias("_micros"))
+    return per.select("runner_id", "pickups", _decimal_ratio(
+        F.col("_micros"), F.col("pickups").cast("decimal(20,0)") * 60_000_000, 2).alias("avg_pickup_minutes"))
 
 
 PICKUP_MINUTES_SQL = """
@@ -347,7 +360,8 @@ d AS (SELECT DISTINCT order_id, runner_id, pickup_time FROM runner_orders
 p AS (SELECT order_id, runner_id, TRY_CAST(pickup_time AS TIMESTAMP) AS pickup FROM d
       WHERE pickup_time IS NOT NULL AND lower(pickup_time) <> 'null')
 SELECT runner_id, CAST(count(*) AS BIGINT) AS pickups,
-       avg((epoch_us(pickup) - epoch_us(placed.order_time)) / 60000000) AS avg_pickup_minutes
+       CAST(round(sum(epoch_us(pickup) - epoch_us(placed.order_time)) / (count(*) * 60000000), 2)
+            AS DECIMAL(38,2)) AS avg_pickup_minutes
 FROM p JOIN placed ON p.order_id = placed.order_id
 WHERE pickup IS NOT NULL GROUP BY runner_id
 """
@@ -384,8 +398,11 @@ def prep_by_order_size(spark: SparkSession, data: TableInput) -> DataFrame:
         "order_id", F.try_to_timestamp("pickup_time", F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
         .alias("pickup"))
     trips = picked.where(F.col("pickup").isNotNull()).join(orders, on="order_id", how="inner")
-    minutes = F.timestamp_diff("MICROSECOND", F.col("order_time"), F.col("pickup")) / 60_000_000
-    return trips.groupBy("pizzas").agg(F.count(F.lit(1)).alias("orders"), F.avg(minutes).alias("avg_prep_minutes"))
+    micros = F.timestamp_diff("MICROSECOND", F.col("order_time"), F.col("pickup"))
+    per = trips.groupBy("pizzas").agg(F.count(F.lit(1)).alias("orders"),
+                                      F.sum(micros).cast("decimal(38,0)").alias("_micros"))
+    return per.select("pizzas", "orders", _decimal_ratio(
+        F.col("_micros"), F.col("orders").cast("decimal(20,0)") * 60_000_000, 2).alias("avg_prep_minutes"))
 
 
 PREP_BY_ORDER_SIZE_SQL = """
@@ -395,7 +412,8 @@ d AS (SELECT DISTINCT order_id, pickup_time FROM runner_orders
 p AS (SELECT order_id, TRY_CAST(pickup_time AS TIMESTAMP) AS pickup FROM d
       WHERE pickup_time IS NOT NULL AND lower(pickup_time) <> 'null')
 SELECT CAST(pizzas AS BIGINT) AS pizzas, CAST(count(*) AS BIGINT) AS orders,
-       avg((epoch_us(pickup) - epoch_us(o.order_time)) / 60000000) AS avg_prep_minutes
+       CAST(round(sum(epoch_us(pickup) - epoch_us(o.order_time)) / (count(*) * 60000000), 2)
+            AS DECIMAL(38,2)) AS avg_prep_minutes
 FROM p JOIN o ON p.order_id = o.order_id WHERE pickup IS NOT NULL GROUP BY pizzas
 """
 
@@ -405,8 +423,10 @@ def customer_avg_distance(spark: SparkSession, data: TableInput) -> DataFrame:
     customers = load(spark, data, "customer_orders").select("order_id", "customer_id").dropDuplicates()
     trips = (cleaned_dispatch(spark, data).where(F.col("cancellation").isNull() & F.col("distance").isNotNull())
              .select("order_id", "distance"))
-    return (trips.join(customers, on="order_id", how="inner").groupBy("customer_id")
-            .agg(F.count(F.lit(1)).alias("orders"), F.avg("distance").alias("avg_distance_km")))
+    per = (trips.join(customers, on="order_id", how="inner").groupBy("customer_id")
+           .agg(F.count(F.lit(1)).alias("orders"), F.sum(F.col("distance").cast(KM)).alias("_km")))
+    return per.select("customer_id", "orders",
+                      _decimal_ratio(F.col("_km"), F.col("orders").cast("decimal(20,0)"), 3).alias("avg_distance_km"))
 
 
 CUSTOMER_AVG_DISTANCE_SQL = """
@@ -416,6 +436,7 @@ d AS (SELECT order_id,
       FROM (SELECT DISTINCT * FROM runner_orders)
       WHERE (cancellation IS NULL OR lower(cancellation) IN ('', 'null'))
         AND distance IS NOT NULL AND lower(distance) <> 'null')
-SELECT customer_id, CAST(count(*) AS BIGINT) AS orders, avg(distance) AS avg_distance_km
+SELECT customer_id, CAST(count(*) AS BIGINT) AS orders,
+       CAST(round(sum(CAST(distance AS DECIMAL(18,6))) / count(*), 3) AS DECIMAL(38,3)) AS avg_distance_km
 FROM d JOIN c ON d.order_id = c.order_id WHERE distance IS NOT NULL GROUP BY customer_id
 """

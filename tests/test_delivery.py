@@ -132,7 +132,7 @@ def test_empty_input_gives_zero_total(spark, small_kitchen):
 def test_courier_performance(spark, small_kitchen):
     speed = {r["runner_id"]: r for r in delivery.courier_speed(spark, small_kitchen).collect()}
     # courier 3: one delivery of 10 km in 15 minutes
-    assert speed[3]["deliveries"] == 1 and speed[3]["avg_speed_kmh"] == 40.0
+    assert speed[3]["deliveries"] == 1 and float(speed[3]["avg_speed_kmh"]) == 40.0
     pick = {r["runner_id"]: r for r in delivery.pickup_minutes(spark, small_kitchen).collect()}
     # courier 3 picked order 5 up 10 minutes 57 seconds after 21:00
-    assert pick[3]["pickups"] == 1 and abs(pick[3]["avg_pickup_minutes"] - 10.95) < 1e-9
+    assert pick[3]["pickups"] == 1 and float(pick[3]["avg_pickup_minutes"]) == 10.95
