@@ -1,7 +1,6 @@
 import os
 
 import pyarrow.parquet as pq
-import pytest
 
 from bizlens.plans import delivery, ledger, subscription
 from bizlens.streaming.courier_load import run_courier_load
