@@ -24,3 +24,14 @@ def test_mapped_frames_are_cast_to_declared_types(spark):
 def test_missing_table_is_an_error(spark, sf001):
     with pytest.raises(KeyError):
         load(spark, {}, "menu")
+
+
+def test_shared_folders_follow_the_session_checkpoint_dir(spark):
+    from bizlens.sources.tables import fresh_dir, shared_dir
+
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = shared_dir(spark, "tables", "x")
+    assert path.rstrip("/").endswith("/tables/x")
+    assert path.startswith(base.rstrip("/"))
+    a, b = fresh_dir(spark, "streams"), fresh_dir(spark, "streams")
+    assert a != b and a.startswith(shared_dir(spark, "streams"))
