@@ -307,6 +307,15 @@ def _decimal_ratio(num, den, scale: int):
 
 
 KM = "decimal(18,6)"
+PICKUP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+
+
+def _pickup_timestamp():
+    """The pickup text as a wall-clock timestamp, like ``order_time``; NULL when
+    it does not parse. The parse is checked first, so bad text never raises."""
+    text = F.col("pickup_time")
+    return F.when(F.try_to_timestamp(text, F.lit(PICKUP_FORMAT)).isNotNull(),
+                  F.to_timestamp_ntz(text, F.lit(PICKUP_FORMAT)))
 
 
 def courier_speed(spark: SparkSession, data: TableInput) -> DataFrame:
@@ -344,7 +353,7 @@ def pickup_minutes(spark: SparkSession, data: TableInput) -> DataFrame:
     placed = load(spark, data, "customer_orders").groupBy("order_id").agg(F.min("order_time").alias("order_time"))
     picked = cleaned_dispatch(spark, data).where(F.col("cancellation").isNull()).select(
         "order_id", "runner_id",
-        F.try_to_timestamp("pickup_time", F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz").alias("pickup"))
+        _pickup_timestamp().alias("pickup"))
     trips = picked.where(F.col("pickup").isNotNull()).join(placed, on="order_id", how="inner")
     micros = F.timestamp_diff("MICROSECOND", F.col("order_time"), F.col("pickup"))
     per = trips.groupBy("runner_id").agg(F.count(F.lit(1)).alias("pickups"),
@@ -395,7 +404,7 @@ def prep_by_order_size(spark: SparkSession, data: TableInput) -> DataFrame:
     orders = load(spark, data, "customer_orders").groupBy("order_id").agg(
         F.count(F.lit(1)).alias("pizzas"), F.min("order_time").alias("order_time"))
     picked = cleaned_dispatch(spark, data).where(F.col("cancellation").isNull()).select(
-        "order_id", F.try_to_timestamp("pickup_time", F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+        "order_id", _pickup_timestamp()
         .alias("pickup"))
     trips = picked.where(F.col("pickup").isNotNull()).join(orders, on="order_id", how="inner")
     micros = F.timestamp_diff("MICROSECOND", F.col("order_time"), F.col("pickup"))

@@ -136,3 +136,23 @@ def test_courier_performance(spark, small_kitchen):
     pick = {r["runner_id"]: r for r in delivery.pickup_minutes(spark, small_kitchen).collect()}
     # courier 3 picked order 5 up 10 minutes 57 seconds after 21:00
     assert pick[3]["pickups"] == 1 and float(pick[3]["avg_pickup_minutes"]) == 10.95
+
+
+def test_pickup_times_keep_wall_clock_in_any_session_zone(spark, small_kitchen):
+    """A made-up pickup at 02:30 on a day clocks spring forward in New York."""
+    k = dict(small_kitchen)
+    k["customer_orders"] = spark.createDataFrame(
+        [(1, 101, 1, None, None, dt.datetime(2020, 3, 8, 2, 0))],
+        "order_id bigint, customer_id bigint, pizza_id bigint, exclusions string, extras string, "
+        "order_time timestamp_ntz")
+    k["runner_orders"] = spark.createDataFrame(
+        [(1, 7, "2020-03-08 02:30:00", "5km", "10", None), (2, 7, "not a time", "5km", "10", None)],
+        "order_id bigint, runner_id bigint, pickup_time string, distance string, duration string, "
+        "cancellation string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = delivery.pickup_minutes(spark, k).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (row["pickups"], float(row["avg_pickup_minutes"])) == (1, 30.0)
