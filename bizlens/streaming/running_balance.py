@@ -23,13 +23,23 @@ def daily_deltas(txns: DataFrame) -> DataFrame:
 def fold_daily(previous: DataFrame | None, deltas: DataFrame) -> DataFrame:
     """Add ``deltas`` to the stored daily table and recompute balances.
 
-    A late row changes its own day; the running window then carries the change
+    Only customers present in ``deltas`` are re-aggregated and re-windowed;
+    the stored rows of every other customer are carried over unchanged. A late
+    row changes its own day, and the running window then carries the change
     into every later day of that customer. A day's balance is NULL while none
     of its rows has an amount.
     """
-    merged = deltas if previous is None else previous.select("customer_id", "txn_date", "net", "amounts") \
-        .unionByName(deltas)
-    days = merged.groupBy("customer_id", "txn_date").agg(F.sum("net").alias("net"), F.sum("amounts").alias("amounts"))
+    if previous is None:
+        return _recompute(deltas)
+    touched = deltas.select("customer_id").distinct()
+    kept = previous.join(touched, on="customer_id", how="left_anti")
+    again = previous.join(touched, on="customer_id", how="left_semi").select(
+        "customer_id", "txn_date", "net", "amounts")
+    return kept.unionByName(_recompute(again.unionByName(deltas)))
+
+
+def _recompute(rows: DataFrame) -> DataFrame:
+    days = rows.groupBy("customer_id", "txn_date").agg(F.sum("net").alias("net"), F.sum("amounts").alias("amounts"))
     balance = F.when(F.col("amounts") > 0, F.col("net"))
     w = Window.partitionBy("customer_id").orderBy("txn_date").rowsBetween(Window.unboundedPreceding, 0)
     return days.withColumn("balance", balance).withColumn("running_balance", F.sum("balance").over(w))

@@ -45,14 +45,22 @@ MONTH_END_COLUMNS = ["customer_id", "month_beginning", "eom_balance"]
 
 
 def fold_month_end(previous: DataFrame | None, txns: DataFrame) -> DataFrame:
-    """Add a batch of transactions to the per-month totals and recompute every
-    month-end balance; a late row moves its month and all later months."""
+    """Add a batch of transactions to the per-month totals and recompute the
+    month-end balances of the customers in the batch; a late row moves its
+    month and all later months. Other customers' rows are carried over."""
     signed = debit_signed()
     deltas = txns.groupBy("customer_id", F.trunc("txn_date", "month").alias("month")).agg(
         F.coalesce(F.sum(signed), F.lit(0).cast("long")).alias("net"), F.count(signed).alias("amounts"))
-    if previous is not None:
-        deltas = previous.select("customer_id", "month", "net", "amounts").unionByName(deltas)
-    months = deltas.groupBy("customer_id", "month").agg(F.sum("net").alias("net"), F.sum("amounts").alias("amounts"))
+    if previous is None:
+        return _month_end_balances(deltas)
+    touched = deltas.select("customer_id").distinct()
+    kept = previous.join(touched, on="customer_id", how="left_anti")
+    again = previous.join(touched, on="customer_id", how="left_semi").select("customer_id", "month", "net", "amounts")
+    return kept.unionByName(_month_end_balances(again.unionByName(deltas)))
+
+
+def _month_end_balances(rows: DataFrame) -> DataFrame:
+    months = rows.groupBy("customer_id", "month").agg(F.sum("net").alias("net"), F.sum("amounts").alias("amounts"))
     w = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     return months.withColumns({
         "month_beginning": month_label("month"),
