@@ -86,3 +86,26 @@ def test_growth_needs_a_positive_previous_balance(spark):
     t = {"customer_transactions": spark.createDataFrame(
         rows, "customer_id bigint, txn_date date, txn_type string, txn_amount int")}
     assert ledger.growth_share(spark, t).first()[0] == Decimal("25.0000")
+
+
+def test_ratio_matches_decimal_half_up(spark):
+    """Random numerators and divisors, both signs, up to 18 digits."""
+    from decimal import ROUND_HALF_UP, localcontext
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    pairs = st.lists(st.tuples(st.integers(-10**18, 10**18), st.integers(-10**12, 10**12).filter(bool)),
+                     min_size=1, max_size=60)
+
+    @settings(max_examples=8, deadline=None)
+    @given(pairs, st.integers(0, 4))
+    def check(rows, scale):
+        got = _one(spark, ratio("a", "b", scale), "a long, b long", rows)
+        quantum = Decimal(1).scaleb(-scale)
+        with localcontext() as ctx:
+            ctx.prec = 80
+            want = [(Decimal(a) / Decimal(b)).quantize(quantum, rounding=ROUND_HALF_UP) for a, b in rows]
+        assert got == want
+
+    check()
