@@ -12,6 +12,8 @@ Layout:
     operators/  reusable DataFrame operators: ranking, sequences, balances, shares
     plans/      the business questions, one module per area
     streaming/  incrementally maintained tables (streams and batch merges)
+    session.py  a session configured for these jobs (adaptive execution, RocksDB state)
+    cli.py      ``python -m bizlens list|run``
 """
 
 __version__ = "0.1.0"
