@@ -50,12 +50,11 @@ def test_no_forbidden_operators(spark, sf001, name, job):
         assert word not in plan, f"{name} plans {word}"
 
 
-@pytest.mark.parametrize("job", [loyalty.first_purchase, loyalty.last_before_join_one, subscription.snapshot,
-                                 subscription.conversion_histogram_from_trial, allocation.duration_percentiles_all,
-                                 allocation.mean_days_merged, ledger.running_balance_per_txn,
-                                 ledger.rolling_30day_avg_balance, retail.demographic_share],
-                         ids=lambda f: f.__name__)
-def test_same_answer_whatever_the_partitioning(spark, odd, job):
+EXACT_JOBS = [(n, j) for n, j in JOBS if "approx" not in n]
+
+
+@pytest.mark.parametrize("name,job", EXACT_JOBS, ids=[n for n, _ in EXACT_JOBS])
+def test_same_answer_whatever_the_partitioning(spark, odd, name, job):
     results = []
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
