@@ -91,12 +91,13 @@ FROM (SELECT DISTINCT * FROM runner_orders)
 
 def delivered_order_ids(spark: SparkSession, data: TableInput) -> DataFrame:
     """Ids of orders whose dispatch record has no cancellation (may repeat)."""
-    return cleaned_dispatch_unsorted(spark, data).where(F.col("cancellation").isNull()).select("order_id")
+    return dispatch_outcomes(spark, data).where(F.col("cancellation").isNull()).select("order_id")
 
 
-def cleaned_dispatch_unsorted(spark: SparkSession, data: TableInput) -> DataFrame:
-    """Cleaned dispatch columns without the deduplication, for semi-joins and
-    distinct counts where copies cannot change the answer."""
+def dispatch_outcomes(spark: SparkSession, data: TableInput) -> DataFrame:
+    """Each dispatch record's order, courier and cleaned cancellation, without
+    deduplication: repeated records are copies, so semi-joins and distinct
+    counts over these rows give the same answers without the extra shuffle."""
     dispatch = load(spark, data, "runner_orders")
     return dispatch.select("order_id", "runner_id", missing_as_null("cancellation").alias("cancellation"))
 
@@ -139,7 +140,7 @@ ORDER_COUNT_SQL = "SELECT CAST(count(DISTINCT order_id) AS BIGINT) AS unique_ord
 
 def success_by_courier(spark: SparkSession, data: TableInput) -> DataFrame:
     """Number of delivered orders per courier."""
-    delivered = cleaned_dispatch_unsorted(spark, data).where(F.col("cancellation").isNull())
+    delivered = dispatch_outcomes(spark, data).where(F.col("cancellation").isNull())
     return delivered.groupBy("runner_id").agg(F.count_distinct("order_id").alias("successful_count"))
 
 
@@ -378,7 +379,7 @@ WHERE pickup IS NOT NULL GROUP BY runner_id
 
 def success_rate_by_courier(spark: SparkSession, data: TableInput) -> DataFrame:
     """Per courier, dispatched orders, delivered orders and the delivered percentage."""
-    dispatch = cleaned_dispatch_unsorted(spark, data)
+    dispatch = dispatch_outcomes(spark, data)
     per = dispatch.groupBy("runner_id").agg(
         F.count_distinct("order_id").alias("dispatched_orders"),
         F.count_distinct(F.when(F.col("cancellation").isNull(), F.col("order_id"))).alias("delivered_orders"))
