@@ -40,6 +40,8 @@ class Words:
     first: int
     hashes: np.ndarray
     bounds: np.ndarray
+    #: The last two bytes of each word (one, if it has no more), for :func:`words_of`.
+    tails: np.ndarray | None = None
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -109,7 +111,9 @@ def words_of(column: pa.Array | pa.ChunkedArray, word_bytes: np.ndarray = BY_SPA
         cut[edges] = True
         starts = np.flatnonzero(inside & (~before | cut))
         ends = np.flatnonzero(before & (~inside | cut))
-        yield Words(first, ByteHasher(block).ranges(starts, ends), np.searchsorted(starts, edges))
+        tails = block[ends - 1].astype(np.uint16)
+        tails += np.where(ends - starts > 1, block[ends - 2], 0).astype(np.uint16) << np.uint16(8)
+        yield Words(first, ByteHasher(block).ranges(starts, ends), np.searchsorted(starts, edges), tails)
 
 
 def shingles_of(words: Words, size: int = 5) -> Words:
