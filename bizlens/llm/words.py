@@ -16,8 +16,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text handled at a time; a longer text is handled alone.
-BLOCK_BYTES = 4 << 20
+#: Bytes of text handled at a time; a longer text is handled alone. Larger blocks
+#: need arrays that the allocator returns to the system after each use, which costs more than the work.
+BLOCK_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 _U64 = np.uint64
 
