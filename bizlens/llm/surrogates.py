@@ -30,6 +30,7 @@ MALE = ("Mr", "Herr", "Herrn", "Monsieur", "Señor", "Господин", "Κύρ
 FEMALE = ("Mrs", "Ms", "Frau", "Madame", "Señora", "Госпожа", "Κυρία")
 
 _GAP = r"[^\w()+]{0,5}"  # phone numbers may have marks between their parts
+_TITLE = "|".join(sorted(MALE + FEMALE, key=len, reverse=True))
 PATTERN = re.compile(rf"""
     (?P<email>[\w.+-]*\w@[\w-]+(?:\.[\w-]+)+)
   | (?P<secret>(?<![0-9A-Za-z])(?:AKIA[0-9A-Z]{{16}}|[0-9a-fA-F]{{32,}})(?![0-9A-Za-z]))
@@ -38,7 +39,7 @@ PATTERN = re.compile(rf"""
   | (?P<card>(?<![\w.+-])\d(?:[ -]?\d){{12,18}}(?![\w-]))
   | (?P<phone>(?:(?<!\w)\+\d{{1,3}}{_GAP})?\(\d{{2,4}}\){_GAP}\d{{3}}[ .-]?\d{{3,4}}(?!\w)
       |(?<!\w)\+\d{{1,3}}(?:[ .-]?\d{{2,4}}){{2,5}}(?!\w)|(?<![\w-])\d{{3}}-\d{{3}}-\d{{4}}(?![\w-]))
-  | (?P<person>(?<!\w)(?P<title>{"|".join(sorted(MALE + FEMALE, key=len, reverse=True))})\.?\s+(?P<names>[^\W\d_]+(?:\s[^\W\d_]+)?))
+  | (?P<person>(?<!\w)(?P<title>{_TITLE})\.?\s+(?P<names>[^\W\d_]+(?:\s(?!(?:{_TITLE})\b)[^\W\d_]+)?))
 """, re.VERBOSE)
 
 _LATIN, _CYRILLIC, _GREEK = "latin", "cyrillic", "greek"
