@@ -46,13 +46,13 @@ def merge_runs(df: DataFrame, entity: str, state: str, start: str, end: str,
                carry: Sequence[str] = ()) -> DataFrame:
     """Merge back-to-back rows of one entity that share a non-NULL ``state``.
 
-    Rows are ordered by (start, end). A run is a maximal sequence of
+    Rows are ordered by (start, end, state). A run is a maximal sequence of
     consecutive rows with the same non-NULL state; a NULL state breaks runs and
     belongs to none. Returns one row per run: entity, state, start of its
     first row and end of its last row, plus the ``carry`` columns, which must
     be constant within an entity (for example its region).
     """
-    w = entity_window(entity, [start, end])
+    w = entity_window(entity, [start, end, state])
     prev_state = F.lag(state).over(w)
     new_run = (F.col(state).isNull() | prev_state.isNull() | (prev_state != F.col(state))).cast("int")
     numbered = df.withColumn("_run", F.sum(new_run).over(w.rowsBetween(Window.unboundedPreceding, 0)))

@@ -46,9 +46,16 @@ def distinct_members(spark: SparkSession, data: TableInput) -> DataFrame:
     return load(spark, data, "members").dropDuplicates(["customer_id"])
 
 
-def member_purchases(spark: SparkSession, data: TableInput) -> DataFrame:
-    """Counted purchases of members, with each member's join date."""
-    return counted_purchases(spark, data).join(distinct_members(spark, data), on="customer_id", how="inner")
+def member_purchases(spark: SparkSession, data: TableInput, how: str = "inner") -> DataFrame:
+    """Counted purchases of members (of everyone with ``how="left"``), with each member's join date.
+
+    Equal purchases are counted before the join and written out again after
+    it, so a customer with very many purchases sends few rows to one task.
+    """
+    purchases, menu = load(spark, data, "purchases"), load(spark, data, "menu")
+    counted = purchases.groupBy("customer_id", "order_date", "product_id").agg(F.count("*").alias("_times"))
+    joined = counted.join(menu, on="product_id").join(distinct_members(spark, data), on="customer_id", how=how)
+    return joined.withColumn("_times", F.explode(F.sequence(F.lit(1).cast("long"), "_times"))).drop("_times")
 
 
 def customer_spend(spark: SparkSession, data: TableInput) -> DataFrame:
@@ -280,7 +287,7 @@ GROUP BY p.customer_id
 def member_flags(spark: SparkSession, data: TableInput) -> DataFrame:
     """Every counted purchase with its product, price and whether the customer
     was a member on that day (``Y`` from the join date on, else ``N``)."""
-    rows = counted_purchases(spark, data).join(distinct_members(spark, data), on="customer_id", how="left")
+    rows = member_purchases(spark, data, how="left")
     member = F.when(F.col("join_date").isNotNull() & (F.col("order_date") >= F.col("join_date")), "Y").otherwise("N")
     return rows.select("customer_id", "order_date", "product_name", "price", member.alias("member"))
 

@@ -263,7 +263,8 @@ FROM g JOIN y ON g.calendar_year = y.calendar_year
 
 
 def _segment_sales(clean: DataFrame, platform: str) -> DataFrame:
-    return (clean.where(F.col("platform") == platform)
+    # asking for the date makes Spark parse it, so a date that can't be parsed fails here as in the cleaned table
+    return (clean.where((F.col("platform") == platform) & F.col("week_date").isNotNull())
             .groupBy("age_band", "demographic")
             .agg(F.sum(F.col("sales").cast("long")).alias("_sales")))
 
@@ -439,14 +440,17 @@ FROM g
 
 def before_after_by_year_from(clean: DataFrame, change_date: dt.date = CHANGE_DATE,
                               weeks: int = CHANGE_WEEKS) -> DataFrame:
-    week = change_date.isocalendar()[1]
-    wk = F.col("week_number")
-    rows = clean.where((wk >= week - weeks) & (wk < week + weeks))
-    sales = F.col("sales").cast("long")
+    # the change date's place in another year: same ISO week, same weekday
+    _, week, weekday = change_date.isocalendar()
+    year = F.explode(F.array(*[F.year("week_date") + k for k in (-1, 0, 1)]))
+    monday = F.date_trunc("week", F.make_date("_year", F.lit(1), F.lit(4))).cast("date")
+    rows = (clean.select("week_date", F.col("sales").cast("long").alias("_sales"), year.alias("_year"))
+            .withColumn("_days", F.date_diff("week_date", F.date_add(monday, 7 * (week - 1) + weekday - 1)))
+            .where((F.col("_days") >= -7 * weeks) & (F.col("_days") < 7 * weeks)))
     zero = F.lit(0).cast("long")
-    totals = rows.groupBy("calendar_year").agg(
-        F.coalesce(F.sum(F.when(wk < week, sales)), zero).alias("before_sales"),
-        F.coalesce(F.sum(F.when(wk >= week, sales)), zero).alias("after_sales"))
+    totals = rows.groupBy(F.col("_year").alias("calendar_year")).agg(
+        F.coalesce(F.sum(F.when(F.col("_days") < 0, F.col("_sales"))), zero).alias("before_sales"),
+        F.coalesce(F.sum(F.when(F.col("_days") >= 0, F.col("_sales"))), zero).alias("after_sales"))
     change = F.col("after_sales") - F.col("before_sales")
     return totals.select("calendar_year", "before_sales", "after_sales", change.alias("sales_change"),
                          pct(change, "before_sales").alias("change_pct"))
@@ -454,9 +458,10 @@ def before_after_by_year_from(clean: DataFrame, change_date: dt.date = CHANGE_DA
 
 def before_after_by_year(spark: SparkSession, data: TableInput, change_date: dt.date = CHANGE_DATE,
                          weeks: int = CHANGE_WEEKS) -> DataFrame:
-    """For every year, sales in the ``weeks`` ISO weeks before and after the ISO
-    week of ``change_date``, with the change, so the year of the change can be
-    compared with the same weeks of other years."""
+    """For every year, sales in the ``weeks`` weeks before and after that year's
+    counterpart of ``change_date`` (same ISO week and weekday), with the change,
+    so the year of the change can be compared with others. The weeks may reach
+    into the neighbouring year."""
     return before_after_by_year_from(cleaned_weekly(spark, data), change_date, weeks)
 
 

@@ -52,10 +52,11 @@ def register_views(spark: SparkSession, data_dir: str, names: list[str] | None =
 def stream_source(data_dir: str, name: str) -> str:
     """Path pattern under which a table's files are streamed.
 
-    A glob is used because a stream source needs a folder or pattern: it
-    matches the table whether it is one Parquet file or a folder of parts.
+    A stream source needs a folder or a pattern. This pattern matches the
+    table's exact name only, whether it is one Parquet file or a folder of
+    parts, and no sibling whose name begins like it.
     """
-    return f"{data_dir.rstrip('/')}/{name}.parquet*"
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

@@ -53,8 +53,14 @@ def run_running_balance(spark: SparkSession, source: str, table_root: str, check
     Each micro-batch is reduced to per-day deltas before it touches the table,
     and the snapshot it writes is named by the stream's batch id: a batch
     replayed after a failure rewrites the same version and is logged once.
+    Batch ids only mean something together with their checkpoint, so a table
+    can't be continued from another one: that raises a ValueError.
     """
     table = VersionedTable(spark, table_root)
+    source_id = checkpoint.rstrip("/")
+    others = {batch.rpartition("#")[0] for batch in table.applied_batches()} - {source_id}
+    if others:
+        raise ValueError(f"the table at {table_root} belongs to the checkpoint {min(others)}, not to {source_id}")
     reader = spark.readStream.schema(SCHEMAS["customer_transactions"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -62,10 +68,11 @@ def run_running_balance(spark: SparkSession, source: str, table_root: str, check
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        if str(batch_id) in table.applied_batches():
+        name = f"{source_id}#{batch_id}"
+        if name in table.applied_batches():
             return
         updated = fold_daily(table.latest_before(version), daily_deltas(batch))
-        table.commit(updated, version, str(batch_id))
+        table.commit(updated, version, name)
 
     query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

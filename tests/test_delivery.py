@@ -48,34 +48,25 @@ def test_cleaning_jobs_write_and_match(spark, request, which, scratch_dir):
 
 
 def _t(day, hour):
-    return dt.datetime(2020, 1, day, hour, 0, 0)
+    return dt.datetime(2021, 3, day, hour, 0, 0)
 
 
 @pytest.fixture
 def small_kitchen(spark):
-    """Ten orders, made up for the test, with every null spelling, repeated
-    items, unit suffixes and both kinds of cancellation."""
+    """Five orders, made up for the test, with every spelling of missing
+    values, a repeated item, several unit suffixes and a cancellation."""
     items = [
-        (1, 101, 1, "", "", _t(1, 18)), (2, 101, 1, "", "", _t(1, 19)),
-        (3, 102, 1, "", "", _t(2, 23)), (3, 102, 2, "", None, _t(2, 23)),
-        (4, 103, 1, "4", "", _t(4, 13)), (4, 103, 1, "4", "", _t(4, 13)), (4, 103, 2, "4", "", _t(4, 13)),
-        (5, 104, 1, "null", "1", _t(8, 21)), (6, 101, 2, "null", "null", _t(8, 21)),
-        (7, 105, 2, "null", "1", _t(8, 21)), (8, 102, 1, "null", "null", _t(9, 23)),
-        (9, 103, 1, "4", "1, 5", _t(10, 11)), (10, 104, 1, "null", "null", _t(11, 18)),
-        (10, 104, 1, "2, 6", "1, 4", _t(11, 18)),
+        (21, 7, 1, None, "NULL", _t(1, 12)), (21, 7, 2, "3", "", _t(1, 12)), (22, 8, 2, "", "2, 4", _t(2, 12)),
+        (23, 7, 1, "5", "6", _t(7, 20)), (23, 7, 1, "5", "6", _t(7, 20)), (23, 7, 2, "null", None, _t(7, 20)),
+        (24, 9, 1, "", "", _t(7, 20)), (25, 8, 2, None, "null", _t(8, 17)),
     ]
     dispatch = [
-        (1, 1, "2020-01-01 18:15:34", "20km", "32 minutes", ""),
-        (2, 1, "2020-01-01 19:10:54", "20km", "27 minutes", ""),
-        (3, 1, "2020-01-02 00:12:37", "13.4km", "20 mins", None),
-        (4, 2, "2020-01-04 13:53:03", "23.4", "40", None),
-        (5, 3, "2020-01-08 21:10:57", "10", "15", None),
-        (6, 3, "null", "null", "null", "Restaurant Cancellation"),
-        (7, 2, "2020-01-08 21:30:45", "25km", "25mins", "null"),
-        (8, 2, "2020-01-10 00:15:02", "23.4 km", "15 minute", "null"),
-        (9, 2, "null", "null", "null", "Customer Cancellation"),
-        (10, 1, "2020-01-11 18:50:20", "10km", "10minutes", "null"),
-        (10, 1, "2020-01-11 18:50:20", "10km", "10minutes", "null"),
+        (21, 4, "2021-03-01 12:20:30", "6.5km", "18 mins", "NULL"),
+        (22, 4, "2021-03-02 12:10:00", "8 km", "24minutes", ""),
+        (23, 5, "2021-03-07 20:30:45", "12", "36", None),
+        (24, 5, "null", "null", "null", "Kitchen closed early"),
+        (25, 4, "2021-03-08 17:05:00", "3KM", "9 minute", "null"),
+        (25, 4, "2021-03-08 17:05:00", "3KM", "9 minute", "null"),
     ]
     return {
         "customer_orders": spark.createDataFrame(
@@ -84,7 +75,7 @@ def small_kitchen(spark):
         "runner_orders": spark.createDataFrame(
             dispatch, "order_id bigint, runner_id bigint, pickup_time string, distance string, "
                       "duration string, cancellation string"),
-        "pizza_names": spark.createDataFrame([(1, "Meatlovers"), (2, "Vegetarian")],
+        "pizza_names": spark.createDataFrame([(1, "Tomato"), (2, "Cheese")],
                                              "pizza_id bigint, pizza_name string"),
     }
 
@@ -95,31 +86,28 @@ def _rows(df):
 
 def test_known_answers(spark, small_kitchen):
     k = small_kitchen
-    assert _rows(delivery.item_count(spark, k)) == [(14,)]
-    assert _rows(delivery.order_count(spark, k)) == [(10,)]
-    assert _rows(delivery.success_by_courier(spark, k)) == [(1, 4), (2, 3), (3, 1)]
-    assert _rows(delivery.delivered_by_product(spark, k)) == [(1, "Meatlovers", 9), (2, "Vegetarian", 3)]
-    assert _rows(delivery.largest_order(spark, k)) == [(4, 3)]
-    assert _rows(delivery.change_split(spark, k)) == [(101, 0, 2), (102, 0, 3), (103, 3, 0), (104, 2, 1),
-                                                        (105, 1, 0)]
-    assert _rows(delivery.both_changes(spark, k)) == [(101, 0), (102, 0), (103, 0), (104, 1), (105, 0)]
-    assert _rows(delivery.both_changes_total(spark, k)) == [(1,)]
+    assert _rows(delivery.item_count(spark, k)) == [(8,)]
+    assert _rows(delivery.order_count(spark, k)) == [(5,)]
+    assert _rows(delivery.success_by_courier(spark, k)) == [(4, 3), (5, 1)]
+    assert _rows(delivery.delivered_by_product(spark, k)) == [(1, "Tomato", 3), (2, "Cheese", 4)]
+    assert _rows(delivery.largest_order(spark, k)) == [(23, 3)]
+    assert _rows(delivery.change_split(spark, k)) == [(7, 3, 2), (8, 1, 1)]
+    assert _rows(delivery.both_changes(spark, k)) == [(7, 2), (8, 0)]
+    assert _rows(delivery.both_changes_total(spark, k)) == [(2,)]
     hours = {r[0]: (r[1], float(r[2])) for r in delivery.hourly_volume(spark, k).collect()}
-    assert hours == {11: (1, 7.14), 13: (3, 21.43), 18: (3, 21.43), 19: (1, 7.14), 21: (3, 21.43),
-                     23: (3, 21.43)}
+    assert hours == {12: (3, 37.5), 17: (1, 12.5), 20: (4, 50.0)}
     days = {r[0]: (r[1], float(r[2])) for r in delivery.weekday_volume(spark, k).collect()}
-    assert days == {"Wednesday": (5, 35.71), "Thursday": (3, 21.43), "Saturday": (5, 35.71),
-                    "Friday": (1, 7.14)}
+    assert days == {"Monday": (3, 37.5), "Tuesday": (1, 12.5), "Sunday": (4, 50.0)}
 
 
 def test_dispatch_cleaning_rules(spark, small_kitchen):
     rows = {r["order_id"]: r for r in delivery.cleaned_dispatch(spark, small_kitchen).collect()}
-    assert len(rows) == 10
-    assert rows[3]["distance"] == 13.4 and rows[3]["duration"] == 20.0
-    assert rows[6]["pickup_time"] is None and rows[6]["distance"] is None
-    assert rows[6]["cancellation"] == "Restaurant Cancellation"
-    assert rows[7]["cancellation"] is None and rows[1]["cancellation"] is None
-    assert rows[8]["duration"] == 15.0
+    assert len(rows) == 5
+    assert rows[21]["distance"] == 6.5 and rows[21]["duration"] == 18.0
+    assert rows[24]["pickup_time"] is None and rows[24]["distance"] is None
+    assert rows[24]["cancellation"] == "Kitchen closed early"
+    assert all(rows[k]["cancellation"] is None for k in (21, 22, 23, 25))
+    assert rows[25]["distance"] == 3.0 and rows[25]["duration"] == 9.0
 
 
 def test_empty_input_gives_zero_total(spark, small_kitchen):
@@ -131,11 +119,11 @@ def test_empty_input_gives_zero_total(spark, small_kitchen):
 
 def test_courier_performance(spark, small_kitchen):
     speed = {r["runner_id"]: r for r in delivery.courier_speed(spark, small_kitchen).collect()}
-    # courier 3: one delivery of 10 km in 15 minutes
-    assert speed[3]["deliveries"] == 1 and float(speed[3]["avg_speed_kmh"]) == 40.0
+    # courier 5: one delivery of 12 km in 36 minutes
+    assert speed[5]["deliveries"] == 1 and float(speed[5]["avg_speed_kmh"]) == 20.0
     pick = {r["runner_id"]: r for r in delivery.pickup_minutes(spark, small_kitchen).collect()}
-    # courier 3 picked order 5 up 10 minutes 57 seconds after 21:00
-    assert pick[3]["pickups"] == 1 and float(pick[3]["avg_pickup_minutes"]) == 10.95
+    # and picked up 30 minutes 45 seconds after the order
+    assert pick[5]["pickups"] == 1 and float(pick[5]["avg_pickup_minutes"]) == 30.75
 
 
 def test_pickup_times_keep_wall_clock_in_any_session_zone(spark, small_kitchen):

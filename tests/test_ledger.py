@@ -37,8 +37,9 @@ def _d(m, d):
 @pytest.fixture
 def two_customers(spark):
     # Two customers' transactions, made up for the test.
-    rows = [(1, _d(1, 2), "deposit", 312), (1, _d(3, 5), "purchase", 612), (1, _d(3, 17), "deposit", 324),
-            (1, _d(3, 19), "purchase", 664), (2, _d(1, 3), "deposit", 549), (2, _d(3, 24), "deposit", 61)]
+    rows = [(7, _d(1, 4), "deposit", 120), (7, _d(1, 5), "deposit", 80), (7, _d(1, 20), "withdrawal", 50),
+            (7, _d(2, 11), "purchase", 20), (8, _d(2, 1), "deposit", 100), (8, _d(3, 2), "deposit", 50),
+            (8, _d(3, 9), "purchase", 35)]
     return {"customer_transactions": spark.createDataFrame(
         rows, "customer_id bigint, txn_date date, txn_type string, txn_amount int")}
 
@@ -49,15 +50,16 @@ def _rows(df):
 
 def test_known_answers(spark, two_customers):
     t = two_customers
-    assert _rows(ledger.type_summary(spark, t)) == [("deposit", 4, 1246), ("purchase", 2, 1276)]
-    assert _rows(ledger.deposit_profile(spark, t)) == [(2.0, 623.0)]
-    assert _rows(ledger.active_customers(spark, t)) == []
+    assert _rows(ledger.type_summary(spark, t)) == [("deposit", 4, 350), ("purchase", 2, 55), ("withdrawal", 1, 50)]
+    assert _rows(ledger.deposit_profile(spark, t)) == [(2.0, 175.0)]
+    # only customer 7 in January has two deposits and a debit
+    assert [r[-1] for r in _rows(ledger.active_customers(spark, t))] == [1]
     closing = _rows(ledger.monthly_closing(spark, t))
-    assert [(r[0], r[1], r[3]) for r in closing] == [(1, "2020-01-01", 312), (1, "2020-03-01", -640),
-                                                     (2, "2020-01-01", 549), (2, "2020-03-01", 610)]
+    assert [(r[0], r[1], r[3]) for r in closing] == [(7, "2020-01-01", 150), (7, "2020-02-01", 130),
+                                                     (8, "2020-02-01", 100), (8, "2020-03-01", 115)]
     assert _rows(ledger.growth_share(spark, t)) == [(50.0,)]
-    assert [r[3] for r in _rows(ledger.running_balance(spark, t))] == [312, -300, 24, -640, 549, 610]
-    assert _rows(ledger.balance_stats(spark, t)) == [(1, -640, -164.0, 312), (2, 549, 579.5, 610)]
+    assert [r[3] for r in _rows(ledger.running_balance(spark, t))] == [120, 200, 150, 130, 100, 150, 115]
+    assert _rows(ledger.balance_stats(spark, t)) == [(7, 130, 140.0, 150), (8, 100, 107.5, 115)]
 
 
 def test_unknown_and_null_types(spark):
@@ -82,10 +84,10 @@ def test_unknown_and_null_types(spark):
 def test_allocation_options(spark, two_customers):
     out = {r["month_start"].month: r for r in ledger.allocation_by_option(spark, two_customers).collect()}
     assert sorted(out) == [1, 2, 3]
-    # option 1 in March: end-of-February balances 312 and 549
-    assert out[3]["option_1_prev_month_end"] == 861
-    # option 3 in January: peaks 312 and 549
-    assert out[1]["option_3_real_time"] == 861
+    # option 1 in March: end-of-February balances 130 and 100
+    assert out[3]["option_1_prev_month_end"] == 230
+    # option 3 in January: customer 7's highest end-of-day balance
+    assert out[1]["option_3_real_time"] == 200
     assert out[1]["option_1_prev_month_end"] == 0
 
 

@@ -36,15 +36,17 @@ def _d(day, month=1):
 
 @pytest.fixture
 def small_diner(spark):
-    """A three-customer diner, made up for the test: a first-day tie, repeated
-    rows, a non-member, a purchase on the join day and one exactly a week after."""
-    menu = spark.createDataFrame([(1, "sushi", 10), (2, "curry", 15), (3, "ramen", 12)],
+    """Two members and a guest, made up for the test: repeated items on one day,
+    a purchase on the day of joining, one exactly a week later and one after the promotion."""
+    menu = spark.createDataFrame([(1, "sushi", 8), (2, "udon", 11), (3, "mochi", 5)],
                                  "product_id bigint, product_name string, price int")
-    rows = [("A", _d(1), 1), ("A", _d(1), 2), ("A", _d(7), 2), ("A", _d(10), 3), ("A", _d(11), 3),
-            ("A", _d(11), 3), ("B", _d(1), 2), ("B", _d(2), 2), ("B", _d(4), 1), ("B", _d(11), 1),
-            ("B", _d(16), 3), ("B", _d(1, 2), 3), ("C", _d(1), 3), ("C", _d(1), 3), ("C", _d(7), 3)]
+    rows = [("K1", _d(3), 2), ("K1", _d(3), 3), ("K1", _d(9), 3), ("K1", _d(9), 3), ("K1", _d(12), 1),
+            ("K1", _d(15), 2), ("K1", _d(19), 3), ("K1", _d(2, 2), 1),
+            ("K2", _d(5), 1), ("K2", _d(18), 2), ("K2", _d(18), 2), ("K2", _d(25), 1),
+            ("K3", _d(6), 3), ("K3", _d(6), 3), ("K3", _d(8), 2), ("K3", _d(8), 1)]
     purchases = spark.createDataFrame(rows, "customer_id string, order_date date, product_id bigint")
-    members = spark.createDataFrame([("A", _d(7)), ("B", _d(9)), ("A", _d(7))], "customer_id string, join_date date")
+    members = spark.createDataFrame([("K1", _d(12)), ("K2", _d(20)), ("K2", _d(20))],
+                                    "customer_id string, join_date date")
     return {"purchases": purchases, "menu": menu, "members": members}
 
 
@@ -52,37 +54,36 @@ def _as_dict(df):
     return {r[0]: r[1] for r in df.collect()}
 
 
+def _sorted(df, columns=None):
+    return sorted(tuple(r)[:columns] for r in df.collect())
+
+
 def test_known_answers(spark, small_diner):
-    assert _as_dict(loyalty.customer_spend(spark, small_diner)) == {"A": 76, "B": 74, "C": 36}
-    assert _as_dict(loyalty.visit_days(spark, small_diner)) == {"A": 4, "B": 6, "C": 2}
-    first = sorted(tuple(r) for r in loyalty.first_purchase(spark, small_diner).collect())
-    assert first == [("A", "curry"), ("A", "sushi"), ("B", "curry"), ("C", "ramen"), ("C", "ramen")]
-    assert [tuple(r) for r in loyalty.top_product(spark, small_diner).collect()] == [("ramen", 8)]
-    fav = sorted(tuple(r) for r in loyalty.favorite_product(spark, small_diner).collect())
-    assert fav == [("A", "ramen", 3), ("B", "curry", 2), ("B", "ramen", 2), ("B", "sushi", 2), ("C", "ramen", 3)]
-    after = sorted(tuple(r)[:2] for r in loyalty.first_after_join(spark, small_diner).collect())
-    assert after == [("A", "ramen"), ("B", "sushi")]
-    before = sorted(tuple(r) for r in loyalty.last_before_join(spark, small_diner).collect())
-    assert before == [("A", "curry"), ("A", "sushi"), ("B", "sushi")]
-    one = sorted(tuple(r)[:2] for r in loyalty.last_before_join_one(spark, small_diner).collect())
-    assert one == [("A", "curry"), ("B", "sushi")]
-    pre = sorted(tuple(r) for r in loyalty.pre_join_spend(spark, small_diner).collect())
-    assert pre == [("A", 2, 25), ("B", 3, 40)]
-    assert _as_dict(loyalty.points(spark, small_diner)) == {"A": 860, "B": 940, "C": 360}
-    assert _as_dict(loyalty.promo_points(spark, small_diner)) == {"A": 1020, "B": 320}
-    assert _as_dict(loyalty.promo_window_points(spark, small_diner)) == {"A": 1020, "B": 440}
+    assert _as_dict(loyalty.customer_spend(spark, small_diner)) == {"K1": 58, "K2": 38, "K3": 29}
+    assert _as_dict(loyalty.visit_days(spark, small_diner)) == {"K1": 6, "K2": 3, "K3": 2}
+    assert _sorted(loyalty.first_purchase(spark, small_diner)) == [
+        ("K1", "mochi"), ("K1", "udon"), ("K2", "sushi"), ("K3", "mochi"), ("K3", "mochi")]
+    assert _sorted(loyalty.favorite_product(spark, small_diner)) == [
+        ("K1", "mochi", 4), ("K2", "sushi", 2), ("K2", "udon", 2), ("K3", "mochi", 2)]
+    assert _sorted(loyalty.first_after_join(spark, small_diner), 2) == [("K1", "udon"), ("K2", "sushi")]
+    assert _sorted(loyalty.last_before_join(spark, small_diner), 2) == [
+        ("K1", "mochi"), ("K1", "mochi"), ("K2", "udon"), ("K2", "udon")]
+    assert _sorted(loyalty.last_before_join_one(spark, small_diner), 2) == [("K1", "mochi"), ("K2", "udon")]
+    assert _sorted(loyalty.pre_join_spend(spark, small_diner)) == [("K1", 4, 26), ("K2", 3, 30)]
+    # K1: 42 spent on other items, 16 on sushi, which counts double
+    assert _as_dict(loyalty.points(spark, small_diner)) == {"K1": 740, "K2": 540, "K3": 370}
+    # K1's mochi on the eighth day is outside the double week but inside the eight-day window
+    assert _as_dict(loyalty.promo_points(spark, small_diner)) == {"K1": 430, "K2": 160}
+    assert _as_dict(loyalty.promo_window_points(spark, small_diner)) == {"K1": 480, "K2": 160}
 
 
 def test_top_k_ties_by_name(spark, small_diner):
     out = [tuple(r) for r in loyalty.top_product(spark, small_diner, k=3).collect()]
-    assert out == [("ramen", 8), ("curry", 4), ("sushi", 3)]
+    assert out == [("mochi", 6), ("sushi", 5), ("udon", 5)]
 
 
 def test_member_ranking_by_hand(spark, small_diner):
-    rows = sorted((r["customer_id"], r["order_date"].day, r["order_date"].month, r["product_name"], r["member"],
-                   r["ranking"]) for r in loyalty.member_ranking(spark, small_diner).collect())
-    a = [r for r in rows if r[0] == "A"]
-    # A joined on Jan 7: the curry that day is rank 1, Jan 10 rank 2, both Jan 11 ramens rank 3
-    assert [(r[1], r[4], r[5]) for r in a] == [(1, "N", None), (1, "N", None), (7, "Y", 1), (10, "Y", 2),
-                                                 (11, "Y", 3), (11, "Y", 3)]
-    assert all(r[4] == "N" and r[5] is None for r in rows if r[0] == "C")
+    rows = sorted((r["customer_id"], r["order_date"], r["member"], r["ranking"])
+                  for r in loyalty.member_ranking(spark, small_diner).collect())
+    assert [r[2:] for r in rows if r[0] == "K1"] == [("N", None)] * 4 + [("Y", 1), ("Y", 2), ("Y", 3), ("Y", 4)]
+    assert all(r[2:] == ("N", None) for r in rows if r[0] == "K3")

@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import pytest
@@ -79,3 +80,25 @@ def test_unparseable_date_fails(spark, small_weeks):
         [("2021-05-03", "ASIA", "Retail", "C1", 1, 1)], small_weeks["weekly_sales"].schema)
     with pytest.raises(Exception):
         retail.cleaned_weekly(spark, {"weekly_sales": bad}).collect()
+
+
+def _weeks(spark, rows):
+    # weekly sales made up for the test
+    return {"weekly_sales": spark.createDataFrame([(d, "NORTH 1", "Retail", "C1", 1, n) for d, n in rows],
+                                                  "week_date string, region string, platform string, segment string, "
+                                                  "transactions int, sales int")}
+
+
+@pytest.mark.parametrize("job", [retail.top_segment, retail.segment_contribution])
+def test_a_date_that_cannot_be_parsed_fails(spark, job):
+    with pytest.raises(Exception, match="2021-05-03"):
+        job(spark, _weeks(spark, [("3/5/21", 5), ("2021-05-03", 7)])).collect()
+
+
+def test_weeks_before_a_january_change_lie_in_the_old_year(spark):
+    data = _weeks(spark, [("21/12/20", 100), ("4/1/21", 7), ("11/1/21", 50), ("13/1/20", 3)])
+    change = dt.date(2021, 1, 11)
+    rows = {r["calendar_year"]: (r["before_sales"], r["after_sales"])
+            for r in retail.before_after_by_year(spark, data, change, weeks=4).collect()}
+    assert rows[2021] == (107, 50)
+    assert rows[2021] == tuple(retail.before_after_sales(spark, data, change, weeks=4).first())[:2]

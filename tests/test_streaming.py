@@ -1,10 +1,12 @@
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from bizlens.plans import delivery, ledger, subscription
 from bizlens.streaming.courier_load import run_courier_load
-from bizlens.streaming.running_balance import run_running_balance
+from bizlens.streaming.running_balance import run_running_balance, running_balance_stream
 from bizlens.streaming.upserts import merge_current_plan, merge_month_end
 from bizlens.sources.tables import load
 from tests.compare import normalise
@@ -82,3 +84,24 @@ def test_current_plan_merge_equals_latest_snapshot(spark, odd, scratch_dir):
     expected = subscription.current_plans(spark, odd, latest).select("customer_id", "plan_id", "plan_name",
                                                                       "start_date")
     _same(out, expected)
+
+
+def _transactions(spark, rows):
+    # transactions made up for the test
+    return spark.createDataFrame([(c, dt.date(2020, 1, 5), "deposit", n) for c, n in rows],
+                                 "customer_id bigint, txn_date date, txn_type string, txn_amount int")
+
+
+def test_balance_table_refuses_another_checkpoint(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "table")
+    for k, rows in enumerate(([(1, 10)], [(2, 20)])):
+        _transactions(spark, rows).write.parquet(os.path.join(scratch_dir, f"source{k}"))
+    run_running_balance(spark, os.path.join(scratch_dir, "source0"), root, os.path.join(scratch_dir, "first"))
+    with pytest.raises(ValueError, match="checkpoint"):
+        run_running_balance(spark, os.path.join(scratch_dir, "source1"), root, os.path.join(scratch_dir, "second"))
+
+
+def test_stream_reads_no_similarly_named_sibling(spark, scratch_dir):
+    for name in ("customer_transactions.parquet", "customer_transactions.parquet_old"):
+        _transactions(spark, [(1, 100)]).write.parquet(os.path.join(scratch_dir, name))
+    assert [r["running_balance"] for r in running_balance_stream(spark, scratch_dir).collect()] == [100]

@@ -52,10 +52,10 @@ def four_customers(spark):
     plans = spark.createDataFrame(
         [(0, "trial", 0.0), (1, "basic monthly", 9.9), (2, "pro monthly", 19.9), (3, "pro annual", 199.0),
          (4, "churn", None)], "plan_id bigint, plan_name string, price double")
-    rows = [(2, 0, _d(2020, 9, 20)), (2, 3, _d(2020, 9, 27)), (11, 0, _d(2020, 11, 19)), (11, 4, _d(2020, 11, 26)),
-            (13, 0, _d(2020, 12, 15)), (13, 1, _d(2020, 12, 22)), (13, 2, _d(2021, 3, 29)),
-            (16, 0, _d(2020, 5, 31)), (16, 1, _d(2020, 6, 7)), (16, 3, _d(2020, 10, 21)),
-            (16, 3, _d(2020, 10, 21)), (16, 7, _d(2020, 11, 1))]
+    rows = [(5, 0, _d(2020, 2, 3)), (5, 1, _d(2020, 2, 10)), (5, 3, _d(2020, 5, 10)), (5, 3, _d(2020, 5, 10)),
+            (6, 0, _d(2020, 2, 20)), (6, 4, _d(2020, 2, 27)),
+            (7, 0, _d(2020, 7, 1)), (7, 2, _d(2020, 7, 8)), (7, 1, _d(2020, 10, 1)), (7, 7, _d(2020, 11, 1)),
+            (8, 0, _d(2020, 12, 28)), (8, 2, _d(2021, 1, 4))]
     subs = spark.createDataFrame(rows, "customer_id bigint, plan_id bigint, start_date date")
     return {"plans": plans, "subscriptions": subs}
 
@@ -67,18 +67,19 @@ def _rows(df):
 def test_known_answers(spark, four_customers):
     t = four_customers
     assert _rows(sub.customer_count(spark, t)) == [(4,)]
-    assert _rows(sub.trials_by_month(spark, t)) == [(5, 1), (9, 1), (11, 1), (12, 1)]
+    assert _rows(sub.trials_by_month(spark, t)) == [(2, 2), (7, 1), (12, 1)]
     assert _rows(sub.starts_after(spark, t)) == [(2, "pro monthly", 1)]
     assert _rows(sub.churn_rate(spark, t)) == [("churn", 1, 25.0)]
     assert _rows(sub.trial_churn(spark, t)) == [(0, 1, 25.0)]
-    assert _rows(sub.post_trial_mix(spark, t)) == [(1, 2, 50.0), (3, 1, 25.0), (4, 1, 25.0)]
-    assert _rows(sub.snapshot(spark, t)) == [(1, "basic monthly", 1, 25.0), (3, "pro annual", 2, 50.0),
-                                             (4, "churn", 1, 25.0)]
-    assert _rows(sub.upgrades(spark, t)) == [(3, 2)]
-    assert _rows(sub.days_to_convert(spark, t)) == [(75.0,)]
-    assert _rows(sub.conversion_histogram(spark, t)) == [(0, 1), (5, 1)]
-    assert _rows(sub.conversion_histogram_from_trial(spark, t)) == [(0, 1), (4, 1)]
-    assert _rows(sub.downgrades(spark, t)) == [(0,)]
+    assert _rows(sub.post_trial_mix(spark, t)) == [(1, 1, 25.0), (2, 2, 50.0), (4, 1, 25.0)]
+    assert _rows(sub.snapshot(spark, t)) == [(0, "trial", 1, 25.0), (1, "basic monthly", 1, 25.0),
+                                             (3, "pro annual", 1, 25.0), (4, "churn", 1, 25.0)]
+    assert _rows(sub.upgrades(spark, t)) == [(3, 1)]
+    # customer 5 took the annual plan 97 days after the trial and 90 after the monthly plan
+    assert _rows(sub.days_to_convert(spark, t)) == [(97.0,)]
+    assert _rows(sub.conversion_histogram(spark, t)) == [(3, 1)]
+    assert _rows(sub.conversion_histogram_from_trial(spark, t)) == [(3, 1)]
+    assert _rows(sub.downgrades(spark, t)) == [(1,)]
 
 
 def test_downgrade_year_tests_differ(spark, four_customers):
@@ -86,8 +87,8 @@ def test_downgrade_year_tests_differ(spark, four_customers):
     extra = spark.createDataFrame([(20, 0, _d(2020, 12, 1)), (20, 2, _d(2020, 12, 8)), (20, 1, _d(2021, 1, 5))],
                                   "customer_id bigint, plan_id bigint, start_date date")
     t = dict(four_customers, subscriptions=four_customers["subscriptions"].unionByName(extra))
-    assert _rows(sub.downgrades(spark, t)) == [(1,)]
-    assert _rows(sub.downgrades_by_event_date(spark, t)) == [(0,)]
+    assert _rows(sub.downgrades(spark, t)) == [(2,)]
+    assert _rows(sub.downgrades_by_event_date(spark, t)) == [(1,)]
     assert _rows(sub.downgrades_by_event_date(spark, t, year=2021)) == [(1,)]
 
 
