@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from bizlens.sources.tables import fresh_dir, write_table
 
 #: A text without a match holds nothing to replace; this is much quicker than looking for entities.
-HINT = r"@|[0-9]{3}|AKIA|(?i:passw|pwd)|[0-9]\.[0-9]|(?:^|\P{L})(?:Mr|Mrs|Ms|Herrn?|Frau|Monsieur|Madame|Señora?|Господин|Госпожа|Κύριος|Κυρία)\P{L}"
+HINT = r"@|[0-9](?:[ .-]?[0-9]){2}|[0-9a-fA-F]{32}|AKIA|(?i:passw|pwd)|(?:^|\P{L})(?:Mr|Mrs|Ms|Herrn?|Frau|Monsieur|Madame|Señora?|Господин|Госпожа|Κύριος|Κυρία)\P{L}"
 
 #: Titles tell a name's gender.
 MALE = ("Mr", "Herr", "Herrn", "Monsieur", "Señor", "Господин", "Κύριος")
@@ -38,7 +38,7 @@ PATTERN = re.compile(rf"""
   | (?P<address>(?<![\w.])\d{{1,3}}(?:\.\d{{1,3}}){{3}}(?![\w]|\.\d))
   | (?P<card>(?<![\w.+-])\d(?:[ -]?\d){{12,18}}(?![\w-]))
   | (?P<phone>(?:(?<!\w)\+\d{{1,3}}{_GAP})?\(\d{{2,4}}\){_GAP}\d{{3}}[ .-]?\d{{3,4}}(?!\w)
-      |(?<!\w)\+\d{{1,3}}(?:[ .-]?\d{{2,4}}){{2,5}}(?!\w)|(?<![\w-])\d{{3}}-\d{{3}}-\d{{4}}(?![\w-]))
+      |(?<!\w)\+\d{{1,3}}(?:[ .-]?\d{{2,4}}){{2,5}}(?!\w)|(?<!\w)\+\d(?:[ .-]?\d){{7,14}}(?!\w)|(?<![\w-])\d{{3}}-\d{{3}}-\d{{4}}(?![\w-]))
   | (?P<person>(?<!\w)(?P<title>{_TITLE})\.?\s+(?P<names>[^\W\d_]+(?:\s(?!(?:{_TITLE})\b)[^\W\d_]+)?))
 """, re.VERBOSE)
 
