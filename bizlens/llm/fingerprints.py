@@ -40,12 +40,13 @@ def packed_minhashes(shingles: Words) -> np.ndarray:
     np.minimum.at(bins, owner * BINS + (hashed >> np.uint64(56)).astype(np.int64), hashed << np.uint64(8) >> np.uint64(8))
     bins = bins.reshape(n, BINS)
     full = bins != _EMPTY
-    out, open_bins, attempt = bins.copy(), ~full & (counts > 0)[:, None], 0
-    while open_bins.any():
-        lender = _lenders(attempt)
-        take = open_bins & full[:, lender]
-        out[take] = bins[:, lender][take]
-        open_bins &= ~take
+    out, attempt = bins.copy(), 0
+    row, empty = np.nonzero(~full & (counts > 0)[:, None])
+    while len(row):  # only bins still empty are looked at: a text of one shingle takes about a thousand attempts
+        lender = _lenders(attempt)[empty]
+        found = full[row, lender]
+        out[row[found], empty[found]] = bins[row[found], lender[found]]
+        row, empty = row[~found], empty[~found]
         attempt += 1
     low = (out & np.uint64((1 << BITS) - 1)).astype(np.uint8)
     low[counts == 0] = 0
