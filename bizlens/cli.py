@@ -10,7 +10,8 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 
@@ -41,20 +42,23 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(found.items()))
 
 
+def _converted(raw: str, kind: object) -> object:
+    """A command-line value as the type that the job declares for it."""
+    inner = [k for k in get_args(kind) if k is not type(None)]
+    if get_origin(kind) is Sequence:
+        return [_converted(v, inner[0]) for v in raw.split(",")]
+    if get_origin(kind) is dict:
+        return {name: _converted(v, inner[1]) for name, _, v in (item.partition(":") for item in raw.split(","))}
+    if inner:  # an optional value
+        return _converted(raw, inner[0])
+    if kind is bool:
+        return raw.lower() in ("1", "true", "yes")
+    return dt.date.fromisoformat(raw) if kind is dt.date else kind(raw)
+
+
 def _parse_param(text: str, fn: Callable) -> tuple[str, object]:
     key, _, raw = text.partition("=")
-    default = inspect.signature(fn).parameters[key].default
-    if isinstance(default, bool):
-        return key, raw.lower() in ("1", "true", "yes")
-    if isinstance(default, int):
-        return key, int(raw)
-    if isinstance(default, float):
-        return key, float(raw)
-    if isinstance(default, dt.date):
-        return key, dt.date.fromisoformat(raw)
-    if isinstance(default, tuple) or default is None:
-        return key, [int(v) if v.lstrip("-").isdigit() else v for v in raw.split(",")]
-    return key, raw
+    return key, _converted(raw, get_type_hints(fn)[key])
 
 
 def main(argv: list[str] | None = None) -> int:

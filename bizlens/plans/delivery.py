@@ -45,7 +45,11 @@ def cleaned_dispatch(spark: SparkSession, data: TableInput) -> DataFrame:
     Repeated records are exact copies and collapse to one. ``pickup_time``
     stays text; distance (km) and duration (minutes) lose their unit letters
     and become doubles; an empty or null-spelled cancellation becomes NULL.
+    Tables that already hold the cleaned records, as ``clean_dispatch``, give
+    those: cleaning a number's text again could change it.
     """
+    if not isinstance(data, str) and "clean_dispatch" in data:
+        return data["clean_dispatch"]
     dispatch = load(spark, data, "runner_orders").dropDuplicates()
     return dispatch.select(
         "order_id", "runner_id",

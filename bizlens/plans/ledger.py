@@ -168,10 +168,10 @@ def growth_share(spark: SparkSession, data: TableInput, threshold: Decimal = GRO
     prev = F.lag("running").over(w)
     dec = DecimalType(20, 0)
     grew = (prev > 0) & (F.col("running").cast(dec) > prev.cast(dec) * F.lit(threshold))
-    flagged = closing.withColumn("_grew", grew)
-    qualifying = flagged.agg(F.count_distinct(F.when(F.col("_grew"), F.col("customer_id"))).alias("q"))
-    everyone = transactions(spark, data).agg(F.count_distinct("customer_id")).scalar()
-    return qualifying.select(ratio(F.col("q").cast(dec) * 100, everyone, 4).alias("qualify_pct"))
+    customers = closing.withColumn("_grew", grew).groupBy("customer_id").agg(F.max("_grew").alias("_grew"))
+    counts = customers.agg(F.count(F.when(F.col("_grew"), F.col("customer_id"))).alias("q"),
+                           F.count("customer_id").alias("everyone"))
+    return counts.select(ratio(F.col("q").cast(dec) * 100, F.col("everyone"), 4).alias("qualify_pct"))
 
 
 GROWTH_SHARE_SQL = f"""
@@ -425,16 +425,25 @@ def running_balance_per_txn(spark: SparkSession, data: TableInput) -> DataFrame:
     Transactions of one day are taken in a fixed order (type, then amount,
     NULLs first); ``txn_seq`` numbers them within the day. The balance is the
     opening balance of the day, from a window over per-day totals, plus the
-    running sum within the day, from a window over (customer, day). Neither
-    window ever holds a customer's whole history of raw rows.
+    running sum within the day, from a window over (customer, day). That window
+    sees equal transactions as one row with a count, which is expanded after it.
     """
-    txns = transactions(spark, data).withColumn("_signed", debit_signed(0))
+    equal = (transactions(spark, data).groupBy("customer_id", "txn_date", "txn_type", "txn_amount")
+             .agg(F.count(F.lit(1)).alias("_n")).withColumn("_signed", debit_signed(0)))
     opening = _period_totals(spark, data, F.col("txn_date"), debit_signed(0)).select(
         "customer_id", F.col("period").alias("txn_date"), (F.col("running") - F.col("net")).alias("_opening"))
-    w_day = Window.partitionBy("customer_id", "txn_date").orderBy("txn_type", "txn_amount")
-    intraday = txns.withColumns({
-        "txn_seq": F.row_number().over(w_day),
-        "_in_day": F.sum("_signed").over(w_day.rowsBetween(Window.unboundedPreceding, 0)),
+    w_day = (Window.partitionBy("customer_id", "txn_date").orderBy("txn_type", "txn_amount")
+             .rowsBetween(Window.unboundedPreceding, 0))
+    # counts are expanded in two steps, so that no array grows with a large count
+    step = 10_000
+    expanded = (equal.withColumns({
+        "_before": F.sum("_n").over(w_day) - F.col("_n"),
+        "_sum_before": F.sum(F.col("_n") * F.col("_signed")).over(w_day) - F.col("_n") * F.col("_signed")})
+        .withColumn("_from", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"), F.lit(step).cast("long"))))
+        .withColumn("_k", F.explode(F.sequence("_from", F.least(F.col("_from") + (step - 1), F.col("_n"))))))
+    intraday = expanded.withColumns({
+        "txn_seq": (F.col("_before") + F.col("_k")).cast("int"),
+        "_in_day": F.col("_sum_before") + F.col("_k") * F.col("_signed"),
     })
     joined = intraday.join(opening, on=["customer_id", "txn_date"], how="inner")
     return joined.select("customer_id", "txn_date", "txn_seq", "txn_type", "txn_amount",

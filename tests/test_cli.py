@@ -1,7 +1,8 @@
 import os
+from decimal import Decimal
 
 from bizlens import cli
-from bizlens.plans import loyalty, subscription
+from bizlens.plans import delivery, ledger, loyalty, subscription
 
 
 def test_lists_every_area(capsys):
@@ -28,3 +29,8 @@ def test_list_and_date_parameters(spark, sf001, scratch_dir):
     import datetime as dt
     expected = subscription.snapshot(spark, sf001, as_of=dt.date(2021, 6, 30))
     assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+def test_values_take_the_declared_type():
+    assert cli._parse_param("out_path=/data/x,y", delivery.clean_items) == ("out_path", "/data/x,y")
+    assert cli._parse_param("threshold=1.05", ledger.growth_share) == ("threshold", Decimal("1.05"))
