@@ -5,7 +5,7 @@ secret key, so mentions that meant the same person or account still do. It has
 the entity's form: digits stay digits, capitals stay capitals, card numbers
 keep a valid check digit, and names keep their gender and script. Surrogates are
 checked against each other and against all entities found; one that is taken
-is drawn again.
+is drawn again, and made longer if that happens repeatedly.
 """
 
 from __future__ import annotations
@@ -50,6 +50,11 @@ _SOUNDS = {
     _GREEK: ("βγδζκλμνπρστφ", "αεηιο", "ινα", "ων"),
 }
 
+#: What stands for the marks of a password.
+_MARKS = "!#$%&*+-=?^_~"
+#: Draws in an entity's own length; each further one is a character or syllable longer.
+SAME_LENGTH = 3
+
 Entity = tuple[str, str]
 
 
@@ -109,13 +114,16 @@ def surrogate(key: bytes, entity: Entity, attempt: int = 0) -> str:
     """The replacement of an entity's value; another ``attempt`` gives another one."""
     kind, value = entity
     draws = _draws(key, entity, attempt)
+    longer = max(0, attempt + 1 - SAME_LENGTH)
     pick = lambda choices: choices[next(draws) % len(choices)]
     if kind in ("male", "female", "surname"):
         consonants, vowels, female, male = _SOUNDS[_script(value)]
-        stem = "".join(pick(consonants) + pick(vowels) for _ in range(3)) + pick(consonants)
+        stem = "".join(pick(consonants) + pick(vowels) for _ in range(3 + longer)) + pick(consonants)
         return stem + {"female": female, "male": male, "surname": pick(vowels) + pick(consonants)}[kind]
     if kind == "address":
         return ".".join(str(1 + next(draws) % 254) for _ in range(4))
+    if kind != "secret":  # access keys have a fixed length, and there are more than enough
+        value = "0" * longer + value
     kept = {"email": value.rfind("."), "secret": len(value)}.get(kind, len(value))
     hexadecimal = kind == "secret" and not value.startswith("AKIA")
     out = []
@@ -129,6 +137,8 @@ def surrogate(key: bytes, entity: Entity, attempt: int = 0) -> str:
         elif c.isalpha():
             letter = pick("".join(_SOUNDS[_script(c)][:2]))
             out.append(letter.upper() if c.isupper() else letter)
+        elif kind == "password":
+            out.append(pick(_MARKS))
         else:
             out.append(c)
     if kind == "card" and _luhn(value) == 0:
@@ -140,7 +150,7 @@ def _in_form_of(mention: str, kind: str, value: str) -> str:
     """A surrogate written the way the mention was."""
     if kind in ("card", "phone"):
         digits = iter(value)
-        extra = sum(c.isdigit() for c in mention) - len(value)  # a country code stays
+        extra = sum(c.isdigit() for c in mention) - 10 if kind == "phone" else 0  # a country code stays
         out = []
         for c in mention:
             if c.isdigit() and extra > 0:
@@ -148,7 +158,7 @@ def _in_form_of(mention: str, kind: str, value: str) -> str:
                 out.append(c)
             else:
                 out.append(next(digits) if c.isdigit() else c)
-        return "".join(out)
+        return "".join([*out, *digits])
     if mention.isupper() and kind != "address":
         return value.upper()
     return value.capitalize() if kind in ("male", "female", "surname") else value
