@@ -21,17 +21,32 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return quality.judged(docs, labels).where("kept").select("doc.*")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Write every row as the struct ``doc`` with a ``row`` number of its own, as ids may be null or repeated."""
+    return write_table(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")),
+                       fresh_dir(docs.sparkSession, "numbered"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    copies = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near copies, the one with the smallest doc_id."""
+    rows = numbered(docs)
+    groups = near_duplicates.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    copies = groups.where("NOT kept").select("component_id").distinct()
+    members = (groups.join(copies, "component_id", "left_semi").select(F.col("doc_id").alias("row"), "component_id")
+               .join(rows.select("row", "doc.doc_id"), "row"))
+    members = write_table(members, fresh_dir(spark, "copies"))
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row"))
+    dropped = members.select("row").join(first, "row", "left_anti")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat benchmark items."""
     benchmark = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
-    dirty = phrase_index.contamination(docs, benchmark).where("contaminated").select("doc_id")
-    return docs.join(dirty, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    found = phrase_index.contamination(rows.select(F.col("row").alias("doc_id"), "doc.text"), benchmark)
+    dirty = found.where("contaminated").select(F.col("doc_id").alias("row"))
+    return rows.join(dirty, "row", "left_anti").select("doc.*")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
