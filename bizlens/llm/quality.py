@@ -1,9 +1,11 @@
 """Document quality by a classifier and the record of the site a document comes from.
 
-The classifier is learnt from labelled documents. It adds up weights of words
-and of traits of form, such as a high share of punctuation. Each step changes
-the one weight that explains most of what is still unexplained, so a word that
-only happens to stand beside a telling one gets none.
+Low quality and toxicity are learnt apart from labelled documents; either makes
+a document unwanted. Both classifiers add up weights of words and of traits of
+form, such as a high share of punctuation. Each step adds the one that explains
+most of what is still unexplained, so a word that only happens to stand beside a
+telling one gets no weight, and then fits all weights anew. Learning ends when
+what is left could be chance, given how many words there are to choose from.
 
 A document's site and the site's section then correct its probability. A
 section's rate of unwanted documents is the mean of its documents'
@@ -16,9 +18,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -28,10 +32,9 @@ from bizlens.sources.tables import fresh_dir, write_table
 
 #: The classifier learns from at most so many labelled documents, picked by a hash of their id.
 TRAINING_DOCUMENTS = 20_000
-STEPS = 300
-RIDGE = 1.0
-#: A weight must explain this much (a squared normal deviation) to be changed.
-LEAST_GAIN = 10.0
+RIDGE = 0.1
+#: Weights are fitted until none moves further than this.
+SETTLED = 0.01
 SHARES = (0.03, 0.05, 0.08, 0.12, 0.2, 0.3, 0.45, 0.6)
 
 _CAPITALS = np.zeros(256, dtype=np.int64)
@@ -82,63 +85,98 @@ def features_of(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         yield words.first, np.insert(words.hashes, words.bounds[text], form.astype(np.uint64)), bounds
 
 
+def _surprise(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    return np.where(seen > 0, seen * np.log(np.maximum(seen, 1e-300) / np.maximum(expected, 1e-300)), 0)
+
+
 def learn(features: np.ndarray, bounds: np.ndarray, unwanted: np.ndarray) -> Evidence:
-    """Logistic regression on the presence of features, one weight a step."""
+    """Logistic regression on the presence of those features that tell more than chance would."""
     n = len(unwanted)
     rate = (unwanted.sum() + 0.5) / (n + 1)
     base = float(np.log(rate / (1 - rate)))
-    if not n or unwanted.all() or not unwanted.any():
+    if not len(features) or unwanted.all() or not unwanted.any():
         return Evidence(np.zeros(0, dtype=np.uint64), np.zeros(0), base)
-    names, column = np.unique(features, return_inverse=True)
-    row = np.repeat(np.arange(n), np.diff(bounds))
-    by_column = np.argsort(column, kind="stable")
-    column_ends = np.concatenate(([0], np.cumsum(np.bincount(column, minlength=len(names)))))
-    weights, score = np.zeros(len(names)), np.full(n, base)
-    for _ in range(STEPS):
-        chance = 1 / (1 + np.exp(-score))
-        missing, spread = unwanted - chance, chance * (1 - chance)
-        pull = np.bincount(column, missing[row], len(names)) - RIDGE * weights
-        stiff = np.bincount(column, spread[row], len(names)) + RIDGE
-        best = int(np.argmax(pull * pull / stiff))
-        if pull[best] ** 2 / stiff[best] < LEAST_GAIN and _ > 0:
+    order = np.argsort(features, kind="stable")
+    names, first, size = np.unique(features[order], return_index=True, return_counts=True)
+    owners = np.repeat(np.arange(n, dtype=np.int32), np.diff(bounds))[order]  # the texts with each feature, one after another
+    del order
+    seen = np.add.reduceat(unwanted[owners], first)
+    # the best of so many features (those in as many texts or more) reaches this by chance
+    by_chance = np.log(np.cumsum(np.bincount(size)[::-1])[::-1])[size]
+    weights, score, used = np.zeros(len(names)), np.full(n, base), []
+    chance = lambda score: 1 / (1 + np.exp(-score))
+    while len(used) < len(names):
+        expected = np.add.reduceat(chance(score)[owners], first)
+        gain = _surprise(seen, expected) + _surprise(size - seen, size - expected) - by_chance
+        gain[used] = 0
+        best = int(np.argmax(gain))
+        if gain[best] <= 0:
             break
-        step = float(np.clip(pull[best] / stiff[best], -2, 2))
-        weights[best] += step
-        score[row[by_column[column_ends[best]:column_ends[best + 1]]]] += step
-        shift = (unwanted - 1 / (1 + np.exp(-score))).sum() / (spread.sum() + RIDGE)
-        base += shift
-        score += shift
-    used = np.flatnonzero(weights)
+        used.append(best)
+        moved = np.inf
+        while moved > SETTLED:  # steps of at most 1 always lower the loss, so this ends
+            p = chance(score)
+            step = float(np.clip((unwanted - p).sum() / (p * (1 - p)).sum(), -1, 1))
+            base += step
+            score += step
+            moved = abs(step)
+            for k in reversed(used):
+                own = owners[first[k]:first[k] + size[k]]
+                p = chance(score[own])
+                pull = (unwanted[own] - p).sum() - RIDGE * weights[k]
+                step = float(np.clip(pull / ((p * (1 - p)).sum() + RIDGE), -1, 1))
+                weights[k] += step
+                score[own] += step
+                moved = max(moved, abs(step))
+    used = np.sort(np.array(used, dtype=np.int64))
     return Evidence(names[used], weights[used], base)
 
 
-def train_evidence(docs: DataFrame, labels: DataFrame) -> Evidence:
-    """Learn from the labelled documents what unwanted ones (low quality or toxic) look like."""
-    chosen = (labels.select("doc_id", F.when((F.col("quality") == 0) | (F.col("toxic") == 1), 1.0)
-                            .when(F.coalesce("quality", "toxic").isNotNull(), 0.0).alias("unwanted"))
-              .where("doc_id IS NOT NULL AND unwanted IS NOT NULL").groupBy("doc_id").agg(F.max("unwanted").alias("unwanted"))
+def train_evidence(docs: DataFrame, labels: DataFrame) -> list[Evidence]:
+    """Learn from the labelled documents what ones of low quality and what toxic ones look like.
+
+    A target without any label is left out.
+    """
+    chosen = (labels.select("doc_id", (F.col("quality") == 0).cast("double").alias("poor"), (F.col("toxic") == 1).cast("double").alias("toxic"))
+              .where("doc_id IS NOT NULL AND coalesce(poor, toxic) IS NOT NULL")
+              .groupBy("doc_id").agg(F.max("poor").alias("poor"), F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, features, bounds in features_of(batch.column(1)):
+            for first, features, bounds in features_of(batch.column(2)):
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(bounds) - 1),
-                     pa.array([np.unique(features[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())], ["unwanted", "features"])
+                    [batch.column(0).slice(first, len(bounds) - 1), batch.column(1).slice(first, len(bounds) - 1),
+                     pa.array([np.unique(features[a:b]).tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())],
+                    ["poor", "toxic", "features"])
+
+    rows = (docs.select("doc_id", "text").join(chosen, "doc_id").select("poor", "toxic", "text")
+            .mapInArrow(extract, "poor double, toxic double, features binary").toArrow())
+    targets = [rows[c].to_numpy() for c in ("poor", "toxic")]
+    size = pc.binary_length(rows["features"]).to_numpy().astype(np.int64) // 8
+    features = np.frombuffer(b"".join(rows["features"].to_pylist()), dtype=np.uint64)
+    del rows
+    evidence = []
+    for unwanted in targets:
+        known = ~np.isnan(unwanted)
+        if known.any():
+            own = features if known.all() else features[np.repeat(known, size)]
+            evidence.append(learn(own, np.concatenate(([0], np.cumsum(size[known]))), unwanted[known]))
+    return evidence
+
 
-    rows = (docs.select("doc_id", "text").join(chosen, "doc_id").select("unwanted", "text")
-            .mapInArrow(extract, "unwanted double, features binary").toArrow())
-    found = rows["features"].to_pylist()
-    bounds = np.concatenate(([0], np.cumsum([len(x) // 8 for x in found], dtype=np.int64)))
-    return learn(np.frombuffer(b"".join(found), dtype=np.uint64), bounds, rows["unwanted"].to_numpy())
+def either(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Log odds that at least one of two independent things holds, from the log odds of each."""
+    return np.logaddexp(np.logaddexp(a, b), a + b)
 
 
-def log_odds(evidence: Evidence, text: Column) -> Column:
-    """The classifier's log odds that a text is unwanted."""
+def log_odds(evidence: list[Evidence], text: Column) -> Column:
+    """The classifiers' log odds that a text is unwanted."""
 
     @F.arrow_udf(DoubleType())
     def score(texts: pa.Array) -> pa.Array:
-        out = [evidence.log_odds(features, bounds) for _, features, bounds in features_of(texts)]
+        out = [reduce(either, [e.log_odds(features, bounds) for e in evidence]) if evidence else np.zeros(len(bounds) - 1)
+               for _, features, bounds in features_of(texts)]
         return pa.array(np.concatenate(out) if out else np.zeros(0))
 
     return score(text)
