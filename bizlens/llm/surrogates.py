@@ -42,6 +42,8 @@ PATTERN = re.compile(rf"""
   | (?P<person>(?<!\w)(?P<title>{_TITLE})\.?\s+(?P<names>[^\W\d_]+(?:\s(?!(?:{_TITLE})\b)[^\W\d_]+)?))
 """, re.VERBOSE)
 
+_WORD = re.compile(r"(?<!\w)[^\W\d_]{2,}(?!\w)")
+
 _LATIN, _CYRILLIC, _GREEK = "latin", "cyrillic", "greek"
 #: Consonants, vowels, and how female and male given names end, by script.
 _SOUNDS = {
@@ -75,8 +77,29 @@ def _person(match: re.Match) -> list[tuple[int, int, Entity]]:
     return [(start + w.start(), start + w.end(), (kind, w[0].lower())) for kind, w in zip(kinds, words)]
 
 
+def _with_untitled(text: str, found: list[tuple[int, int, Entity]]) -> list[tuple[int, int, Entity]]:
+    """Add the mentions without a title of the names found in a text: whole, capitalised words, but no initials."""
+    names: dict[str, Entity] = {}
+    for *_, entity in found:
+        if entity[0] in ("male", "female", "surname"):
+            names.setdefault(entity[1], entity)
+    if not names:
+        return found
+    out, at = [], 0
+    for start, end, entity in [*found, (len(text), len(text), None)]:
+        out += [(w.start(), w.end(), names[w[0].lower()]) for w in _WORD.finditer(text, at, start)
+                if w[0][0].isupper() and w[0].lower() in names]
+        if entity:
+            out.append((start, end, entity))
+        at = end
+    return out
+
+
 def find_entities(text: str) -> list[tuple[int, int, Entity]]:
-    """(start, end, (kind, value)) of all entities; spellings of one entity share a value."""
+    """(start, end, (kind, value)) of all entities; spellings of one entity share a value.
+
+    A name counts wherever it stands in a text that has it after a title.
+    """
     found = []
     for match in PATTERN.finditer(text):
         kind = next(k for k in ("email", "secret", "password", "address", "card", "phone", "person") if match[k] is not None)
@@ -91,7 +114,7 @@ def find_entities(text: str) -> list[tuple[int, int, Entity]]:
         elif kind == "email" or kind == "secret" and not value.startswith("AKIA"):
             value = value.lower()
         found.append((match.start(kind), match.end(kind), (kind, value)))
-    return found
+    return _with_untitled(text, found)
 
 
 def _draws(key: bytes, entity: Entity, attempt: int) -> Iterator[int]:
@@ -224,7 +247,7 @@ def with_surrogates(docs: DataFrame, key: str | None = None) -> DataFrame:
     stay null. ``key`` makes results repeatable from run to run; without one, a
     new secret is drawn. Emails, telephone and card numbers, IP addresses,
     access keys, long hexadecimal tokens, passwords and titled names are
-    replaced. Texts without any of these are returned as they are.
+    replaced, the names also where the same text repeats them without a title. Texts without any of these are returned as they are.
     """
     secret = (key or secrets.token_hex(32)).encode()
     root = fresh_dir(docs.sparkSession, "personal_data")
