@@ -78,10 +78,12 @@ class Postings:
         owner = np.repeat(np.arange(len(number)), size)
         inside = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
         start = self.positions[first[term[owner, 0]] + inside] - offsets[owner, 0]
+        stays = start >= 0
+        owner, start = owner[stays], start[stays]
         # every list in one sorted array, so that all lists are intersected at once
         keys = np.repeat(np.arange(len(self.terms)), self.ends - first) << 32 | self.positions
         for k in range(1, phrases.shape[1]):
-            stays = _find(keys, term[owner, k] << 32 | np.maximum(start + offsets[owner, k], 0)) >= 0
+            stays = _find(keys, term[owner, k] << 32 | start + offsets[owner, k]) >= 0
             owner, start = owner[stays], start[stays]
         return number[owner], start
 

@@ -40,3 +40,9 @@ def test_proximity_ignores_order_and_respects_distance():
     postings = Postings.of(words)
     assert len(postings.near_places(terms, 3)) == 1 and len(postings.near_places(terms, 6)) == 2
     assert len(postings.phrase_starts(np.array([terms]))[0]) == 0
+
+
+def test_no_phrase_starts_before_the_first_word():
+    words = next(words_of(pa.array(["alpha beta", "alpha alpha beta"]), BY_LETTERS))
+    phrase = next(words_of(pa.array(["alpha alpha beta"]), BY_LETTERS)).hashes
+    assert Postings.of(words).phrase_starts(np.array([phrase]))[1].tolist() == [3]
