@@ -50,7 +50,11 @@ def cleaned_dispatch(spark: SparkSession, data: TableInput) -> DataFrame:
     """
     if not isinstance(data, str) and "clean_dispatch" in data:
         return data["clean_dispatch"]
-    dispatch = load(spark, data, "runner_orders").dropDuplicates()
+    return clean_records(load(spark, data, "runner_orders").dropDuplicates())
+
+
+def clean_records(dispatch: DataFrame) -> DataFrame:
+    """Each dispatch record with missing values as NULL and quantities as numbers."""
     return dispatch.select(
         "order_id", "runner_id",
         missing_as_null("pickup_time", empty_is_missing=False).alias("pickup_time"),
@@ -315,7 +319,7 @@ KM = "decimal(18,6)"
 PICKUP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def _pickup_timestamp():
+def pickup_timestamp():
     """The pickup text as a wall-clock timestamp, like ``order_time``; NULL when
     it does not parse. The parse is checked first, so bad text never raises."""
     text = F.col("pickup_time")
@@ -358,7 +362,7 @@ def pickup_minutes(spark: SparkSession, data: TableInput) -> DataFrame:
     placed = load(spark, data, "customer_orders").groupBy("order_id").agg(F.min("order_time").alias("order_time"))
     picked = cleaned_dispatch(spark, data).where(F.col("cancellation").isNull()).select(
         "order_id", "runner_id",
-        _pickup_timestamp().alias("pickup"))
+        pickup_timestamp().alias("pickup"))
     trips = picked.where(F.col("pickup").isNotNull()).join(placed, on="order_id", how="inner")
     micros = F.timestamp_diff("MICROSECOND", F.col("order_time"), F.col("pickup"))
     per = trips.groupBy("runner_id").agg(F.count(F.lit(1)).alias("pickups"),
@@ -409,7 +413,7 @@ def prep_by_order_size(spark: SparkSession, data: TableInput) -> DataFrame:
     orders = load(spark, data, "customer_orders").groupBy("order_id").agg(
         F.count(F.lit(1)).alias("pizzas"), F.min("order_time").alias("order_time"))
     picked = cleaned_dispatch(spark, data).where(F.col("cancellation").isNull()).select(
-        "order_id", _pickup_timestamp()
+        "order_id", pickup_timestamp()
         .alias("pickup"))
     trips = picked.where(F.col("pickup").isNotNull()).join(orders, on="order_id", how="inner")
     micros = F.timestamp_diff("MICROSECOND", F.col("order_time"), F.col("pickup"))

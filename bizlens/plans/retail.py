@@ -263,10 +263,15 @@ FROM g JOIN y ON g.calendar_year = y.calendar_year
 
 
 def _segment_sales(clean: DataFrame, platform: str) -> DataFrame:
-    # asking for the date makes Spark parse it, so a date that can't be parsed fails here as in the cleaned table
-    return (clean.where((F.col("platform") == platform) & F.col("week_date").isNotNull())
-            .groupBy("age_band", "demographic")
-            .agg(F.sum(F.col("sales").cast("long")).alias("_sales")))
+    """Sales of one platform per age band and demographic.
+
+    Every row's date is looked at before its platform, so a date that can't be
+    parsed fails the job on whatever platform it stands, as in the cleaned table.
+    """
+    counted = F.col("week_date").isNotNull() & (F.col("platform") == platform)
+    return (clean.groupBy("age_band", "demographic")
+            .agg(F.sum(F.when(counted, F.col("sales").cast("long"))).alias("_sales"), F.count_if(counted).alias("_rows"))
+            .where("_rows > 0").drop("_rows"))
 
 
 def top_segment_from(clean: DataFrame, platform: str = RETAIL) -> DataFrame:

@@ -26,6 +26,10 @@ SCHEMAS: dict[str, StructType] = {
     "runner_orders": _schema(("order_id", LONG), ("runner_id", LONG), ("pickup_time", STR),
                              ("distance", STR), ("duration", STR), ("cancellation", STR)),
     "pizza_names": _schema(("pizza_id", LONG), ("pizza_name", STR)),
+    "pizza_recipes": _schema(("pizza_id", LONG), ("toppings", STR)),
+    "pizza_toppings": _schema(("topping_id", LONG), ("topping_name", STR)),
+    "pizza_prices": _schema(("pizza_id", LONG), ("price", DecimalType(5, 2))),
+    "runners": _schema(("runner_id", LONG), ("registration_date", DATE)),
     # subscriptions
     "plans": _schema(("plan_id", LONG), ("plan_name", STR), ("price", DecimalType(5, 2))),
     "subscriptions": _schema(("customer_id", LONG), ("plan_id", LONG), ("start_date", DATE)),

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["purchases", "menu", "members", "customer_orders", "runner_orders", "pizza_names",
           "plans", "subscriptions", "regions", "customer_nodes", "customer_transactions",
-          "weekly_sales"]
+          "weekly_sales", "pizza_recipes", "pizza_toppings", "pizza_prices", "runners"]
 
 
 def duck_rows(data_dir: str, sql: str):
