@@ -15,11 +15,12 @@ from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 
-from bizlens.plans import allocation, delivery, ledger, loyalty, reports, retail, subscription
+from bizlens.plans import allocation, audit, churn, delivery, kitchen, ledger, loyalty, reports, retail, subscription, views
 from bizlens.streaming import courier_load, running_balance, upserts
 
 AREAS = {"loyalty": loyalty, "delivery": delivery, "subscription": subscription, "allocation": allocation,
-         "ledger": ledger, "retail": retail, "reports": reports}
+         "kitchen": kitchen, "ledger": ledger, "retail": retail, "reports": reports, "audit": audit, "views": views,
+         "churn": churn}
 INCREMENTAL = {
     "streaming.courier_load": courier_load.courier_load_stream,
     "streaming.running_balance": running_balance.running_balance_stream,

@@ -16,6 +16,11 @@ SHORT_DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
 CENTURY_PIVOT = 70
 
 
+def is_short_date(c: Column | str) -> Column:
+    """Whether :func:`parse_short_date` can read the text; false for NULL."""
+    return _col(c).rlike(SHORT_DATE_PATTERN) & F.try_to_date(_col(c), "d/M/yy").isNotNull()
+
+
 def parse_short_date(c: Column | str) -> Column:
     """Parse ``d/M/yy`` text (``3/5/21`` or ``03/05/21``) into a DATE.
 
@@ -27,8 +32,7 @@ def parse_short_date(c: Column | str) -> Column:
     # Spark reads a two-digit year into 2000-2099; later years move back a century.
     parsed = F.try_to_date(text, "d/M/yy")
     dated = F.when(F.year(parsed) >= 2000 + CENTURY_PIVOT, F.add_months(parsed, -1200)).otherwise(parsed)
-    valid = text.rlike(SHORT_DATE_PATTERN) & parsed.isNotNull()
-    return F.when(valid | text.isNull(), dated).otherwise(
+    return F.when(is_short_date(text) | text.isNull(), dated).otherwise(
         F.raise_error(F.concat(F.lit("unparseable week_date: "), text)).cast("date"))
 
 

@@ -526,3 +526,38 @@ def allocation_by_option(spark: SparkSession, data: TableInput, days: int = ROLL
                  F.sum(F.greatest(F.coalesce("o1", zero), zero)).alias("option_1_prev_month_end"),
                  F.sum(F.greatest(F.coalesce("o2", zero_dec), zero_dec)).cast(dec).alias("option_2_rolling_avg"),
                  F.sum(F.greatest(F.col("o3"), zero)).alias("option_3_real_time")))
+
+
+def overdraft_periods(spark: SparkSession, data: TableInput) -> DataFrame:
+    """Every unbroken run of days on which a customer's balance was below 0 at the day's end.
+
+    A day's balance lasts until the customer's next transaction day, the last
+    one until the table's latest day; it is kept as one row, not one for each
+    day. Consecutive rows below 0 form a period.
+    """
+    last = _last_day_in_data(spark, data)
+    totals = _period_totals(spark, data, F.col("txn_date"), debit_signed(0))
+    w = Window.partitionBy("customer_id").orderBy("period")
+    blocks = totals.withColumns({
+        "_until": F.coalesce(F.date_sub(F.lead("period").over(w), 1), last),
+        "_above": F.sum((F.col("running") >= 0).cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)),
+    })
+    periods = blocks.where("running < 0").groupBy("customer_id", "_above").agg(
+        F.min("period").alias("first_day"), F.max("_until").alias("last_day"), F.min("running").alias("lowest_balance"))
+    return periods.select("customer_id", "first_day", "last_day",
+                          (F.datediff("last_day", "first_day") + 1).cast("long").alias("days"), "lowest_balance",
+                          (F.col("last_day") == last).alias("still_open"))
+
+
+OVERDRAFT_PERIODS_SQL = f"""
+WITH f AS (SELECT customer_id, min(txn_date) AS first_txn FROM customer_transactions GROUP BY 1),
+l AS (SELECT max(txn_date) AS last_txn FROM customer_transactions),
+cal AS (SELECT customer_id, CAST(unnest(generate_series(first_txn, last_txn, INTERVAL 1 DAY)) AS DATE) AS day FROM f, l),
+t AS (SELECT customer_id, txn_date, sum(coalesce({_DEBIT}, 0)) AS net FROM customer_transactions GROUP BY 1, 2),
+b AS (SELECT cal.customer_id, day, sum(coalesce(net, 0)) OVER (PARTITION BY cal.customer_id ORDER BY day) AS balance
+      FROM cal LEFT JOIN t ON cal.customer_id = t.customer_id AND cal.day = t.txn_date),
+n AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY customer_id ORDER BY day) AS INTEGER) AS run FROM b WHERE balance < 0)
+SELECT customer_id, min(day) AS first_day, max(day) AS last_day, CAST(count(*) AS BIGINT) AS days,
+       CAST(min(balance) AS BIGINT) AS lowest_balance, max(day) = (SELECT last_txn FROM l) AS still_open
+FROM n GROUP BY customer_id, run
+"""

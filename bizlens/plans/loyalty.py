@@ -328,3 +328,94 @@ SELECT *, CAST(CASE WHEN member = 'Y'
           AS ranking
 FROM f
 """
+
+
+def bought_together(spark: SparkSession, data: TableInput) -> DataFrame:
+    """Pairs of menu items that diners buy on one visit, and how much more often than chance.
+
+    A visit is one customer on one day, with each product once. Visits with
+    equal baskets are counted first; pairs are then formed within a basket,
+    which holds no more products than the menu.
+    """
+    bought = load(spark, data, "purchases").join(load(spark, data, "menu").select("product_id").distinct(), "product_id", "left_semi")
+    baskets = (bought.groupBy("customer_id", "order_date").agg(F.array_sort(F.collect_set("product_id")).alias("basket"))
+               .groupBy("basket").agg(F.count("*").alias("visits")))
+    # a pair of a product with itself counts the product's visits, and the pair of NULLs all visits
+    firsts = baskets.select("basket", "visits", F.explode(F.array_append("basket", F.lit(None).cast("bigint"))).alias("a"))
+    counts = (firsts.select("a", "visits", F.explode(F.filter(F.array_append("basket", F.lit(None).cast("bigint")),
+                                                              lambda b: b.isNull() & F.col("a").isNull() | (b >= F.col("a")))).alias("b"))
+              .groupBy("a", "b").agg(F.sum("visits").alias("n")))
+    names = load(spark, data, "menu").groupBy("product_id").agg(F.min("product_name").alias("name"))
+    single = counts.where("a = b").join(names, F.col("a") == F.col("product_id")).select("product_id", "name", F.col("n").alias("alone"))
+    whole = Window.partitionBy()  # at most one row for each pair of menu items
+    pairs = (counts.withColumn("_all", F.max(F.when(F.col("a").isNull(), F.col("n"))).over(whole)).where("a < b")
+             .join(single.select(F.col("product_id").alias("a"), F.col("name").alias("name_a"), F.col("alone").alias("_a")), "a")
+             .join(single.select(F.col("product_id").alias("b"), F.col("name").alias("name_b"), F.col("alone").alias("_b")), "b"))
+    together, everyone, a, b = (F.col(c).cast("decimal(16,0)") for c in ("n", "_all", "_a", "_b"))
+    # rounded half up in whole ten-thousandths, without loss
+    lift = F.call_function("div", together * everyone * F.lit(20000).cast("decimal(5,0)") + a * b, a * b * F.lit(2).cast("decimal(1,0)"))
+    return pairs.select(F.col("a").alias("product_a"), "name_a", F.col("b").alias("product_b"), "name_b",
+                        F.col("n").alias("visits_together"),
+                        (lift.cast("decimal(20,0)") * F.lit("0.0001").cast("decimal(5,4)")).cast("decimal(38,4)").alias("lift"))
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH v AS (SELECT DISTINCT customer_id, order_date, p.product_id FROM purchases p JOIN menu m ON p.product_id = m.product_id),
+s AS (SELECT product_id, CAST(count(*) AS HUGEINT) AS n FROM v GROUP BY 1),
+al AS (SELECT CAST(count(*) AS HUGEINT) AS n FROM (SELECT DISTINCT customer_id, order_date FROM v)),
+c AS (SELECT x.product_id AS a, y.product_id AS b, count(*) AS n
+      FROM v x JOIN v y ON x.customer_id = y.customer_id AND x.order_date = y.order_date AND x.product_id < y.product_id
+      GROUP BY 1, 2)
+SELECT a AS product_a, ma.product_name AS name_a, b AS product_b, mb.product_name AS name_b,
+       CAST(c.n AS BIGINT) AS visits_together,
+       CAST(((2 * c.n * (SELECT n FROM al) * 10000 + sa.n * sb.n) // (2 * sa.n * sb.n)) / 10000 AS DECIMAL(38,4)) AS lift
+FROM c JOIN s sa ON a = sa.product_id JOIN s sb ON b = sb.product_id
+JOIN menu ma ON a = ma.product_id JOIN menu mb ON b = mb.product_id
+"""
+
+# Scores run from 1 to this number.
+SCORES = 5
+# Values up to this distance apart are ranked within one task.
+_RANGE = 1 << 16
+
+
+def customer_scores(spark: SparkSession, data: TableInput) -> DataFrame:
+    """Every customer's last visit, visits and spend, each with a score from 1 to 5 (best).
+
+    A score is 1 plus the fifths of all customers that have a strictly worse
+    value, rounded down. The values where scores change are found from counts
+    per value: first over ranges of values, then within the ranges, so no task
+    ranks all customers.
+    """
+    visits = counted_purchases(spark, data).groupBy("customer_id", "order_date").agg(F.sum(F.col("price").cast("long")).alias("spend"))
+    people = visits.groupBy("customer_id").agg(F.max("order_date").alias("last_visit"), F.count("*").alias("visits"),
+                                               F.sum("spend").alias("spend"))
+    measures = {"recency": F.unix_date("last_visit").cast("long"), "frequency": F.col("visits"), "spend": F.col("spend")}
+    values = people.select(F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), v.alias("value"))
+                                               for m, v in measures.items()])).alias("_m")).select("_m.*")
+    counts = values.groupBy("measure", "value").agg(F.count("*").alias("n")).withColumn("range", F.floor(F.col("value") / _RANGE))
+    upto = Window.partitionBy("measure").orderBy("range")
+    ranges = counts.groupBy("measure", "range").agg(F.sum("n").alias("_n")).withColumns({
+        "_before": F.sum("_n").over(upto.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n"),
+        "_all": F.sum("_n").over(Window.partitionBy("measure"))})
+    inside = Window.partitionBy("measure", "range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    reached = counts.join(ranges, ["measure", "range"]).withColumn("_upto", F.col("_before") + F.sum("n").over(inside))
+    # above this value, at least k fifths of the customers are worse
+    bounds = reached.agg(F.struct(*[
+        F.min(F.when((F.col("measure") == m) & (SCORES * F.col("_upto") >= k * F.col("_all")), F.col("value"))).alias(f"{m}_{k}")
+        for m in measures for k in range(1, SCORES)])).scalar()
+    scored = people.withColumn("_bounds", bounds)
+    return scored.select("customer_id", "last_visit", "visits", "spend", *[
+        sum(((v > F.col(f"_bounds.{m}_{k}")).cast("int") for k in range(1, SCORES)), F.lit(1)).alias(f"{m}_score")
+        for m, v in measures.items()])
+
+
+CUSTOMER_SCORES_SQL = """
+WITH c AS (SELECT customer_id, max(order_date) AS last_visit, CAST(count(DISTINCT order_date) AS BIGINT) AS visits,
+                  CAST(sum(price) AS BIGINT) AS spend
+           FROM purchases p JOIN menu m ON p.product_id = m.product_id GROUP BY customer_id)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_visit) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY visits) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY spend) - 1) // count(*) OVER () AS INTEGER) AS spend_score
+FROM c
+"""

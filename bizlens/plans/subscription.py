@@ -446,8 +446,8 @@ WHERE plan_id = 2 AND next_plan = 1 AND year(next_start) = 2020
 """
 
 
-def payments(spark: SparkSession, data: TableInput, year: int = REPORT_YEAR) -> DataFrame:
-    """Every payment made in ``year``, under these billing rules:
+def payments_until(spark: SparkSession, data: TableInput, last_day: Column) -> DataFrame:
+    """Every payment made up to and including ``last_day``, under these billing rules:
 
     * the free trial and churn are never paid; churn stops payments at once;
     * monthly plans are paid on their start day and then monthly on the same
@@ -476,23 +476,77 @@ def payments(spark: SparkSession, data: TableInput, year: int = REPORT_YEAR) ->
         billing[1] >= F.col("start_date"), billing[1]).otherwise(billing[2])
     deferred = (F.col("_prev_plan") == PREMIUM_MONTHLY) & (F.col("plan_id") == PREMIUM_YEARLY)
     hist = hist.withColumn("_effective", F.when(deferred, next_billing).otherwise(F.col("start_date")))
-    year_start, year_end = dt.date(year, 1, 1), dt.date(year, 12, 31)
-    hist = hist.withColumn("_until", F.coalesce(F.date_sub(F.lead("_effective").over(w), 1), F.lit(year_end)))
+    hist = hist.withColumn("_last_day", last_day)
+    hist = hist.withColumn("_until", F.coalesce(F.date_sub(F.lead("_effective").over(w), 1), F.col("_last_day")))
     paid = hist.where((F.col("price") > 0) & (F.col("_until") >= F.col("_effective")))
     step = F.when(F.col("plan_id") == PREMIUM_YEARLY, 12).otherwise(1)
-    last = F.least(F.col("_until"), F.lit(year_end))
+    last = F.least("_until", "_last_day")
     count = F.floor(F.months_between(last, "_effective") / step).cast("int") + 1
     paid = paid.withColumns({"_step": step, "_count": count})
     dates = paid.select(
         "customer_id", "plan_id", "plan_name", "price", "start_date", "_prev_plan", "_prev_start", "_prev_price",
-        "_effective", "_until",
+        "_effective", "_until", "_last_day",
         F.posexplode(F.sequence(F.lit(0), F.greatest(F.col("_count"), F.lit(0)))).alias("_k", "_unused"), "_step")
     dates = dates.withColumn("payment_date", F.add_months("_effective", F.col("_k") * F.col("_step")))
-    dates = dates.where((F.col("payment_date") <= F.col("_until")) & (F.col("payment_date") >= F.lit(year_start))
-                        & (F.col("payment_date") <= F.lit(year_end)))
+    dates = dates.where((F.col("payment_date") <= F.col("_until")) & (F.col("payment_date") <= F.col("_last_day")))
     reduced = ((F.col("_k") == 0) & (F.col("_prev_plan") == STANDARD_MONTHLY) & (F.col("plan_id") != CHURN)
                & (F.col("_prev_start") < F.col("start_date")) & (F.col("price") > F.col("_prev_price")))
     amount = F.when(reduced, F.col("price") - F.col("_prev_price")).otherwise(F.col("price")).cast("decimal(10,2)")
-    out = dates.select("customer_id", "plan_id", "plan_name", "payment_date", amount.alias("amount"))
+    return dates.select("customer_id", "plan_id", "plan_name", "payment_date", amount.alias("amount"))
+
+
+def payments(spark: SparkSession, data: TableInput, year: int = REPORT_YEAR) -> DataFrame:
+    """Every payment made in ``year``, numbered for each customer, by the rules of :func:`payments_until`."""
+    out = payments_until(spark, data, F.lit(dt.date(year, 12, 31))).where(F.col("payment_date") >= F.lit(dt.date(year, 1, 1)))
     order = Window.partitionBy("customer_id").orderBy("payment_date", "plan_id")
     return out.withColumn("payment_order", F.row_number().over(order))
+
+
+def monthly_revenue(spark: SparkSession, data: TableInput) -> DataFrame:
+    """Payments and money received per month and plan, up to the latest day in the log."""
+    last_day = load(spark, data, "subscriptions").agg(F.max("start_date")).scalar()
+    return (payments_until(spark, data, last_day)
+            .groupBy(F.trunc("payment_date", "month").alias("month_start"), "plan_id", "plan_name")
+            .agg(F.count("*").alias("payment_ct"), F.sum("amount").cast("decimal(38,2)").alias("revenue")))
+
+
+# ---------------------------------------------------------------- retention
+
+def cohort_retention(spark: SparkSession, data: TableInput, churn: int = CHURN) -> DataFrame:
+    """Customers of each monthly intake and how many of them are still subscribed in every later month.
+
+    A customer's state at the end of a month is that of the last event up to
+    then. Only changes of state are counted, per intake and month, and added up
+    over the months; customers are never spread over a calendar.
+    """
+    known = known_events(spark, data).withColumn("month", F.trunc("start_date", "month"))
+    monthly = last_by(known, ["customer_id", "month"], ORDER, ["plan_id"])
+    w = Window.partitionBy("customer_id").orderBy("month")
+    active = (F.col("plan_id") != churn).cast("long")
+    changes = monthly.withColumns({"change": active - F.coalesce(F.lag(active).over(w), F.lit(0)),
+                                   "cohort_month": F.min("month").over(Window.partitionBy("customer_id"))})
+    counted = changes.groupBy("cohort_month", "month").agg(
+        F.sum("change").alias("change"), F.count_if(F.col("month") == F.col("cohort_month")).alias("joined"))
+    # from here on there is at most one row for each pair of months
+    end = F.max("month").over(Window.partitionBy())
+    by_month = Window.partitionBy("cohort_month").orderBy("month")
+    filled = counted.withColumn("_end", end).withColumn(
+        "_until", F.coalesce(F.add_months(F.lead("month").over(by_month), -1), F.col("_end")))
+    totals = filled.withColumns({"active_customers": F.sum("change").over(by_month), "customers": F.sum("joined").over(by_month)})
+    months = F.explode(F.sequence("month", "_until", F.expr("INTERVAL 1 MONTH"))).alias("activity_month")
+    return totals.select("cohort_month", months, "customers", "active_customers").withColumn(
+        "retention_pct", pct("active_customers", "customers"))
+
+
+COHORT_RETENTION_SQL = """
+WITH e AS (SELECT DISTINCT s.customer_id, s.plan_id, s.start_date FROM subscriptions s JOIN plans p ON s.plan_id = p.plan_id),
+c AS (SELECT customer_id, CAST(date_trunc('month', min(start_date)) AS DATE) AS cohort_month FROM e GROUP BY 1),
+g AS (SELECT customer_id, cohort_month, CAST(unnest(generate_series(cohort_month, (SELECT max(start_date) FROM e),
+             INTERVAL 1 MONTH)) AS DATE) AS activity_month FROM c),
+l AS (SELECT g.customer_id, cohort_month, activity_month, arg_max(plan_id, (start_date, plan_id)) AS plan_id
+      FROM g JOIN e ON g.customer_id = e.customer_id AND start_date <= last_day(activity_month) GROUP BY 1, 2, 3),
+n AS (SELECT cohort_month, activity_month, count(*) AS n, count(*) FILTER (WHERE plan_id <> 4) AS k FROM l GROUP BY 1, 2)
+SELECT cohort_month, activity_month, CAST(n AS BIGINT) AS customers, CAST(k AS BIGINT) AS active_customers,
+       CAST(((2 * k * 10000 + n) // (2 * n)) / 100 AS DECIMAL(38,2)) AS retention_pct
+FROM n
+"""

@@ -20,6 +20,7 @@ CASES = [
     (ledger.prev_month_balance, ledger.PREV_MONTH_BALANCE_SQL),
     (ledger.rolling_30day_avg_balance, ledger.ROLLING_30DAY_AVG_BALANCE_SQL),
     (ledger.running_balance_per_txn, ledger.RUNNING_BALANCE_PER_TXN_SQL),
+    (ledger.overdraft_periods, ledger.OVERDRAFT_PERIODS_SQL),
 ]
 
 
@@ -115,3 +116,13 @@ def test_allocation_options_match_day_by_day(spark, request, which):
     fast = sorted(tuple(r) for r in ledger.allocation_by_option(spark, data_dir).collect())
     slow = sorted(tuple(r) for r in _options_by_days(spark, data_dir).collect())
     assert fast == slow
+
+
+def test_overdrafts_by_hand(spark):
+    """Made up for the test: back to zero for a day, deeper within a period, and one that is still open."""
+    rows = [(1, _d(1, 2), "purchase", 5), (1, _d(1, 4), "purchase", 5), (1, _d(1, 6), "deposit", 10), (1, _d(1, 7), None, 1),
+            (1, _d(1, 9), "deposit", 3), (2, _d(1, 5), "deposit", 5), (2, _d(1, 5), "purchase", 9), (2, _d(1, 6), "deposit", None),
+            (3, _d(1, 1), "purchase", 2), (3, _d(1, 1), "deposit", 2)]
+    txns = spark.createDataFrame(rows, "customer_id bigint, txn_date date, txn_type string, txn_amount int")
+    assert sorted(map(tuple, ledger.overdraft_periods(spark, {"customer_transactions": txns}).collect())) == [
+        (1, _d(1, 2), _d(1, 5), 4, -10, False), (1, _d(1, 7), _d(1, 8), 2, -1, False), (2, _d(1, 5), _d(1, 9), 5, -4, True)]

@@ -20,6 +20,8 @@ CASES = [
     (loyalty.promo_window_points, loyalty.PROMO_WINDOW_POINTS_SQL),
     (loyalty.member_flags, loyalty.MEMBER_FLAGS_SQL),
     (loyalty.member_ranking, loyalty.MEMBER_RANKING_SQL),
+    (loyalty.bought_together, loyalty.BOUGHT_TOGETHER_SQL),
+    (loyalty.customer_scores, loyalty.CUSTOMER_SCORES_SQL),
 ]
 
 
@@ -87,3 +89,23 @@ def test_member_ranking_by_hand(spark, small_diner):
                   for r in loyalty.member_ranking(spark, small_diner).collect())
     assert [r[2:] for r in rows if r[0] == "K1"] == [("N", None)] * 4 + [("Y", 1), ("Y", 2), ("Y", 3), ("Y", 4)]
     assert all(r[2:] == ("N", None) for r in rows if r[0] == "K3")
+
+
+def test_bought_together_by_hand(spark):
+    day = dt.date(2021, 1, 1)
+    rows = [("A", day, 1), ("A", day, 1), ("A", day, 2), ("a", day, 2), ("a", day, 3), ("A", dt.date(2021, 1, 2), 1), ("B", day, 99)]
+    tables = {"purchases": spark.createDataFrame(rows, "customer_id string, order_date date, product_id bigint"),
+              "menu": spark.createDataFrame([(1, "tea", 2), (2, "soup", 3), (3, "pie", 4)], "product_id bigint, product_name string, price int")}
+    got = sorted((r[0], r[1], r[2], r[3], r[4], float(r[5])) for r in loyalty.bought_together(spark, tables).collect())
+    assert got == [(1, "tea", 2, "soup", 1, 0.75), (2, "soup", 3, "pie", 1, 1.5)]
+
+
+def test_scores_in_wide_value_ranges(spark):
+    """Spend from 1 to far beyond one range of values, with ties."""
+    prices = [1, 1, 5, 70_000, 70_000, 70_001, 200_000, 1_000_000, 1_000_000, 2_000_000, 2_000_000]
+    tables = {"purchases": spark.createDataFrame([(f"D{k}", dt.date(2021, 1, 1 + k), k) for k in range(len(prices))],
+                                                 "customer_id string, order_date date, product_id bigint"),
+              "menu": spark.createDataFrame([(k, "x", p) for k, p in enumerate(prices)], "product_id bigint, product_name string, price int")}
+    got = {r["customer_id"]: (r["recency_score"], r["frequency_score"], r["spend_score"]) for r in loyalty.customer_scores(spark, tables).collect()}
+    n = len(prices)
+    assert got == {f"D{k}": (1 + 5 * k // n, 1, 1 + 5 * sum(q < p for q in prices) // n) for k, p in enumerate(prices)}

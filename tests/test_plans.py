@@ -8,17 +8,17 @@ import io
 
 import pytest
 
-from bizlens.plans import allocation, delivery, ledger, loyalty, retail, subscription
+from bizlens.plans import allocation, churn, delivery, kitchen, ledger, loyalty, retail, subscription
 from tests.compare import normalise
 
 # Jobs that write tables when called; their plans are covered through the lazy cleaning functions.
-WRITING = {"clean_items", "clean_dispatch", "weekly_clean"}
+WRITING = {"clean_items", "clean_dispatch", "weekly_clean", "order_facts"}
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF"]
 
 
 def _jobs():
     out = []
-    for module in (loyalty, delivery, subscription, allocation, ledger, retail):
+    for module in (loyalty, delivery, kitchen, subscription, churn, allocation, ledger, retail):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_") or name in WRITING:
                 continue

@@ -82,6 +82,14 @@ def test_unparseable_date_fails(spark, small_weeks):
         retail.cleaned_weekly(spark, {"weekly_sales": bad}).collect()
 
 
+@pytest.mark.parametrize("job", [retail.top_segment, retail.segment_contribution])
+def test_unparseable_date_on_another_platform_fails(spark, small_weeks, job):
+    bad = small_weeks["weekly_sales"].unionByName(spark.createDataFrame(
+        [("2021-05-03", "ASIA", "Shopify", "C1", 1, 1)], small_weeks["weekly_sales"].schema))
+    with pytest.raises(Exception, match="unparseable week_date"):
+        job(spark, {"weekly_sales": bad}).collect()
+
+
 def _weeks(spark, rows):
     # weekly sales made up for the test
     return {"weekly_sales": spark.createDataFrame([(d, "NORTH 1", "Retail", "C1", 1, n) for d, n in rows],

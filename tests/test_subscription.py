@@ -24,6 +24,7 @@ CASES = [
     (sub.conversion_histogram_from_trial, sub.CONVERSION_HISTOGRAM_FROM_TRIAL_SQL),
     (sub.downgrades, sub.DOWNGRADES_SQL),
     (sub.downgrades_by_event_date, sub.DOWNGRADES_BY_EVENT_DATE_SQL),
+    (sub.cohort_retention, sub.COHORT_RETENTION_SQL),
 ]
 
 
@@ -201,3 +202,35 @@ def test_payments_match_hand_reading(spark, seed):
     got = sorted((r["customer_id"], r["plan_id"], r["payment_date"], float(r["amount"]))
                  for r in sub.payments(spark, {"plans": plans, "subscriptions": subs}).collect())
     assert got == _payments_by_hand(rows, prices, 2020)
+
+
+def test_monthly_revenue_adds_up_the_payments(spark, sf001):
+    """A whole year's revenue is that year's payments; nothing is billed after the log's last day."""
+    revenue = sub.monthly_revenue(spark, sf001).collect()
+    for year in (2020, 2021):
+        paid = {}
+        for r in sub.payments(spark, sf001, year).collect():
+            key = r["payment_date"].replace(day=1), r["plan_id"], r["plan_name"]
+            n, total = paid.get(key, (0, 0))
+            paid[key] = n + 1, total + r["amount"]
+        assert {tuple(r[:3]): tuple(r[3:]) for r in revenue if r["month_start"].year == year} == paid
+
+
+def test_monthly_revenue_stops_at_the_last_day(spark, four_customers):
+    subs = spark.createDataFrame([(1, 1, _d(2021, 1, 10)), (1, 3, _d(2021, 3, 9)), (2, 0, _d(2021, 3, 10))],
+                                 "customer_id bigint, plan_id bigint, start_date date")
+    plans = spark.createDataFrame([(0, "trial", 0.0), (1, "standard", 10.0), (3, "yearly", 100.0)],
+                                  "plan_id bigint, plan_name string, price double")
+    rows = sub.monthly_revenue(spark, {"plans": plans, "subscriptions": subs}).collect()
+    assert sorted((r[0], r[1], r[3], float(r[4])) for r in rows) == [
+        (_d(2021, 1, 1), 1, 1, 10.0), (_d(2021, 2, 1), 1, 1, 10.0), (_d(2021, 3, 1), 3, 1, 90.0)]
+
+
+def test_retention_by_hand(spark, four_customers):
+    """Made up for the test: one returns after churn, one leaves on the day of joining, one plan is unknown."""
+    rows = [(1, 0, _d(2020, 1, 30)), (1, 4, _d(2020, 2, 3)), (1, 1, _d(2020, 4, 1)), (2, 0, _d(2020, 1, 5)), (2, 4, _d(2020, 1, 5)),
+            (3, 1, _d(2020, 3, 31)), (3, 1, _d(2020, 3, 31)), (4, 77, _d(2020, 6, 1)), (5, 77, _d(2020, 1, 1)), (5, 2, _d(2020, 3, 2))]
+    subs = spark.createDataFrame(rows, "customer_id bigint, plan_id bigint, start_date date")
+    got = sub.cohort_retention(spark, {"plans": four_customers["plans"], "subscriptions": subs}).collect()
+    assert sorted((r[0].month, r[1].month, r[2], r[3], float(r[4])) for r in got) == [
+        (1, 1, 2, 1, 50.0), (1, 2, 2, 0, 0.0), (1, 3, 2, 0, 0.0), (1, 4, 2, 1, 50.0), (3, 3, 2, 2, 100.0), (3, 4, 2, 2, 100.0)]
