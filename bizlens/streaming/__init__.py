@@ -2,8 +2,7 @@
 
 Structured Streaming jobs read the raw tables as streams of appended files;
 batch-merge jobs apply caller-supplied batches. Both keep their result as a
-versioned table: every applied batch writes a complete new snapshot and then
-appends its version to a commit log, so a batch that is retried after a
-failure overwrites the same version, and a batch already in the log is never
-applied twice.
+table in buckets of customers or couriers: a batch rewrites only the buckets
+it touches and then appends itself to a commit log. A batch that fails halfway
+is done again, and one that is in the log is never applied twice.
 """

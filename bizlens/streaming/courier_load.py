@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bizlens.functions.text import missing_as_null
 from bizlens.sources.schemas import SCHEMAS
 from bizlens.sources.tables import fresh_dir, stream_source
+from bizlens.streaming.snapshots import BucketedTable, stream_into
 
 
 def delivered_per_courier(dispatch: DataFrame) -> DataFrame:
@@ -19,6 +20,11 @@ def delivered_per_courier(dispatch: DataFrame) -> DataFrame:
             .groupBy("runner_id").agg(F.count(F.lit(1)).alias("successful_count")))
 
 
+def replace_couriers(previous: DataFrame | None, counts: DataFrame) -> DataFrame:
+    """The stored counts with those of some couriers replaced."""
+    return counts if previous is None else previous.join(counts, "runner_id", "left_anti").unionByName(counts)
+
+
 def run_courier_load(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every dispatch file that has arrived under ``source`` and return
@@ -27,20 +33,16 @@ def run_courier_load(spark: SparkSession, source: str, table_path: str, checkpoi
     The stream's checkpoint holds the file offsets and the deduplication and
     count state (use the RocksDB state store at scale), so stopping and
     restarting neither loses nor double counts records. Each micro-batch
-    rewrites the complete per-courier result, one row per courier.
+    replaces the rows of the couriers whose count it changed; readers always
+    find a complete table.
     """
     reader = spark.readStream.schema(SCHEMAS["runner_orders"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    counts = delivered_per_courier(reader.parquet(source))
-
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
-
-    query = (counts.writeStream.outputMode("complete").foreachBatch(write)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(table_path)
+    table = BucketedTable(spark, table_path, "runner_id", buckets=8)
+    stream_into(table, delivered_per_courier(reader.parquet(source)), lambda counts: counts, replace_couriers, checkpoint, "update")
+    current = table.read()
+    return spark.createDataFrame([], "runner_id bigint, successful_count bigint") if current is None else current
 
 
 def courier_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bizlens.plans.ledger import debit_signed
 from bizlens.sources.schemas import SCHEMAS
 from bizlens.sources.tables import fresh_dir, stream_source
-from bizlens.streaming.snapshots import VersionedTable
+from bizlens.streaming.snapshots import BucketedTable, stream_into, touched_only
 
 BALANCE_COLUMNS = ["customer_id", "txn_date", "balance", "running_balance"]
 
@@ -20,25 +20,12 @@ def daily_deltas(txns: DataFrame) -> DataFrame:
         F.coalesce(F.sum(signed), F.lit(0).cast("long")).alias("net"), F.count(signed).alias("amounts"))
 
 
-def fold_daily(previous: DataFrame | None, deltas: DataFrame) -> DataFrame:
-    """Add ``deltas`` to the stored daily table and recompute balances.
+def daily_balances(rows: DataFrame) -> DataFrame:
+    """Balances of customers from all their daily sums; a day may have several.
 
-    Only customers present in ``deltas`` are re-aggregated and re-windowed;
-    the stored rows of every other customer are carried over unchanged. A late
-    row changes its own day, and the running window then carries the change
-    into every later day of that customer. A day's balance is NULL while none
-    of its rows has an amount.
+    A late row changes its own day and, through the running sum, every later
+    day. A day's balance is NULL while none of its rows has an amount.
     """
-    if previous is None:
-        return _recompute(deltas)
-    touched = deltas.select("customer_id").distinct()
-    kept = previous.join(touched, on="customer_id", how="left_anti")
-    again = previous.join(touched, on="customer_id", how="left_semi").select(
-        "customer_id", "txn_date", "net", "amounts")
-    return kept.unionByName(_recompute(again.unionByName(deltas)))
-
-
-def _recompute(rows: DataFrame) -> DataFrame:
     days = rows.groupBy("customer_id", "txn_date").agg(F.sum("net").alias("net"), F.sum("amounts").alias("amounts"))
     balance = F.when(F.col("amounts") > 0, F.col("net"))
     w = Window.partitionBy("customer_id").orderBy("txn_date").rowsBetween(Window.unboundedPreceding, 0)
@@ -48,35 +35,18 @@ def _recompute(rows: DataFrame) -> DataFrame:
 def run_running_balance(spark: SparkSession, source: str, table_root: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply every transaction file that has arrived under ``source`` to the
-    versioned daily-balance table at ``table_root`` and return its latest snapshot.
+    daily-balance table at ``table_root`` and return it.
 
-    Each micro-batch is reduced to per-day deltas before it touches the table,
-    and the snapshot it writes is named by the stream's batch id: a batch
-    replayed after a failure rewrites the same version and is logged once.
-    Batch ids only mean something together with their checkpoint, so a table
-    can't be continued from another one: that raises a ValueError.
+    Each micro-batch is reduced to sums per customer and day before it touches
+    the table, and only the buckets of its customers are rewritten. A table
+    belongs to its checkpoint; continuing it from another raises a ValueError.
     """
-    table = VersionedTable(spark, table_root)
-    source_id = checkpoint.rstrip("/")
-    others = {batch.rpartition("#")[0] for batch in table.applied_batches()} - {source_id}
-    if others:
-        raise ValueError(f"the table at {table_root} belongs to the checkpoint {min(others)}, not to {source_id}")
+    table = BucketedTable(spark, table_root, "customer_id")
     reader = spark.readStream.schema(SCHEMAS["customer_transactions"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        name = f"{source_id}#{batch_id}"
-        if name in table.applied_batches():
-            return
-        updated = fold_daily(table.latest_before(version), daily_deltas(batch))
-        table.commit(updated, version, name)
-
-    query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    fold = touched_only(daily_balances, "customer_id", ["customer_id", "txn_date", "net", "amounts"])
+    stream_into(table, reader.parquet(source), daily_deltas, fold, checkpoint)
     current = table.read()
     if current is None:
         return spark.createDataFrame([], "customer_id bigint, txn_date date, balance bigint, running_balance bigint")

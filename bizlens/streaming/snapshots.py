@@ -1,56 +1,114 @@
-"""A table kept as numbered snapshots with a commit log."""
+"""A table in buckets, with a commit log, of which a merge rewrites only what it changes."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+Fold = Callable[[DataFrame | None, DataFrame], DataFrame]
+_LOG = "version bigint, batch_id string, buckets array<int>, n_buckets int"
+
 
-class VersionedTable:
-    """Snapshots live in ``<root>/v=<n>``; ``<root>/_log`` lists committed
-    versions with the id of the batch that produced each.
+class BucketedTable:
+    """A table whose rows are spread over buckets by a key.
 
-    Writes go to a version folder that no reader uses until the log names it,
-    so readers never see a half-written snapshot, and a retried batch simply
-    overwrites its own uncommitted folder.
+    A merge writes the buckets that its rows touch to ``<root>/data/v=<n>`` and
+    leaves the files of all others alone. Then it appends a line to
+    ``<root>/_log`` that names the version, the batch and the buckets. The
+    table consists of the latest logged version of each bucket, so readers
+    never see half a merge and never miss a file, and a merge that failed is
+    simply done again. The number of buckets is fixed by the first merge.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 64):
+        self.spark, self.root, self.key, self.buckets = spark, root.rstrip("/"), key, buckets
 
-    def _log(self) -> list[tuple[int, str]]:
+    def _log(self) -> list:
         try:
-            rows = self.spark.read.parquet(f"{self.root}/_log").collect()
+            return sorted(self.spark.read.schema(_LOG).parquet(f"{self.root}/_log").collect())
         except AnalysisException:
             return []
-        return sorted((r["version"], r["batch_id"]) for r in rows)
 
     def applied_batches(self) -> set[str]:
-        return {batch for _, batch in self._log()}
+        return {line["batch_id"] for line in self._log()}
 
-    def latest_version(self) -> int | None:
-        log = self._log()
-        return log[-1][0] if log else None
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(buckets)).cast("int")
 
-    def read(self, version: int | None = None) -> DataFrame | None:
-        """The snapshot of ``version`` (default: the latest committed), or None."""
-        if version is None:
-            version = self.latest_version()
-        if version is None:
+    def read(self, buckets: Iterable[int] | None = None) -> DataFrame | None:
+        """The committed rows (of some ``buckets`` only, if given), or None if there are none."""
+        latest = {bucket: line["version"] for line in self._log() for bucket in line["buckets"]}
+        chosen = latest if buckets is None else latest.keys() & set(buckets)
+        paths = [f"{self.root}/data/v={latest[b]}/bucket={b}" for b in sorted(chosen)]
+        if not paths:
             return None
-        return self.spark.read.parquet(f"{self.root}/v={version}")
+        return self.spark.read.option("basePath", f"{self.root}/data").parquet(*paths).drop("v", "bucket")
 
-    def latest_before(self, version: int) -> DataFrame | None:
-        earlier = [v for v, _ in self._log() if v < version]
-        return self.read(max(earlier)) if earlier else None
+    def merge(self, changes: DataFrame, fold: Fold, batch_id: str) -> None:
+        """Merge ``changes`` unless a batch of this name is in the log.
 
-    def commit(self, df: DataFrame, version: int, batch_id: str) -> None:
-        """Write ``df`` as snapshot ``version`` and record it in the log."""
-        df.write.mode("overwrite").parquet(f"{self.root}/v={version}")
-        if version in {v for v, _ in self._log()}:
+        ``fold`` gets the stored rows of the touched buckets (None at first)
+        and the changes, and returns these buckets' new rows, at least one for
+        each key in the changes.
+        """
+        log = self._log()
+        if batch_id in {line["batch_id"] for line in log}:
             return
-        entry = self.spark.range(1).select(F.lit(version).cast("long").alias("version"),
-                                           F.lit(batch_id).alias("batch_id"))
-        entry.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+        buckets = log[0]["n_buckets"] if log else self.buckets
+        version = 1 + (log[-1]["version"] if log else 0)
+        changes = changes.persist()  # used to find the buckets and to change them
+        touched = [r[0] for r in changes.select(self._bucket(buckets)).distinct().collect()]
+        if touched:
+            updated = fold(self.read(touched), changes).withColumn("bucket", self._bucket(buckets))
+            (updated.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket")
+             .parquet(f"{self.root}/data/v={version}"))
+        changes.unpersist()
+        line = self.spark.createDataFrame([(version, batch_id, sorted(touched), buckets)], _LOG)
+        line.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+
+
+def touched_only(recompute: Callable[[DataFrame], DataFrame], key: str, stored_columns: list[str]) -> Fold:
+    """A fold that recomputes the keys in the changes from their stored columns and keeps all other rows as they are."""
+    def fold(previous: DataFrame | None, changes: DataFrame) -> DataFrame:
+        if previous is None:
+            return recompute(changes)
+        keys = changes.select(key).distinct()
+        again = previous.join(keys, key, "left_semi").select(*stored_columns)
+        return previous.join(keys, key, "left_anti").unionByName(recompute(again.unionByName(changes)))
+
+    return fold
+
+
+def stream_into(table: BucketedTable, changes: DataFrame, prepare: Callable[[DataFrame], DataFrame], fold: Fold,
+                checkpoint: str, output_mode: str = "append") -> None:
+    """Merge everything that the stream ``changes`` has to offer into ``table``, a micro-batch at a time.
+
+    A batch is named by the stream's checkpoint and its number there, so one
+    that is replayed after a failure is merged once. Numbers of another
+    checkpoint would mean other rows: that raises a ValueError.
+    """
+    source = checkpoint.rstrip("/")
+    others = {batch.rpartition("#")[0] for batch in table.applied_batches()} - {source}
+    if others:
+        raise ValueError(f"the table at {table.root} belongs to the checkpoint {min(others)}, not to {source}")
+    query = (changes.writeStream.outputMode(output_mode)
+             .foreachBatch(lambda batch, number: table.merge(prepare(batch), fold, f"{source}#{number}"))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def arrivals(spark: SparkSession, path: str, schema, batches: int) -> list[tuple[str, DataFrame]]:
+    """The rows of a table in ``batches`` parts, in the order in which its files hold them.
+
+    Large tables can so be merged in steps, and a stopped run goes on with the
+    first part that isn't merged yet.
+    """
+    rows = spark.read.schema(schema).parquet(path)
+    placed = rows.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    sizes = placed.groupBy("_file").agg((F.max("_row") + 1).alias("_rows"))
+    part = F.floor(F.col("_row") * batches / F.col("_rows"))
+    numbered = placed.join(sizes, "_file").withColumn("_part", part)
+    return [(f"{path}#{k + 1}/{batches}", numbered.where(F.col("_part") == k).select(*rows.columns)) for k in range(batches)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from bizlens.operators.ranking import last_by
 from bizlens.plans.ledger import debit_signed
 from bizlens.sources.schemas import SCHEMAS
 from bizlens.sources.tables import fresh_dir, load
-from bizlens.streaming.snapshots import VersionedTable
+from bizlens.streaming.snapshots import BucketedTable, Fold, arrivals, touched_only
 
 Batch = tuple[str, DataFrame | str]
 
@@ -24,18 +24,18 @@ def _batch_frame(spark: SparkSession, batch: DataFrame | str, table: str) -> Dat
 
 
 def merge_batches(spark: SparkSession, table_root: str, batches: Iterable[Batch], source_table: str,
-                  fold) -> DataFrame | None:
-    """Apply each ``(batch_id, rows)`` not yet in the table's log, in order, and
-    return the latest snapshot. ``fold(previous, rows)`` computes the new
-    snapshot from the previous one (or None) and the batch's rows."""
-    table = VersionedTable(spark, table_root)
+                  prepare: Callable[[DataFrame], DataFrame], fold: Fold) -> DataFrame | None:
+    """Apply each ``(batch_id, rows)`` not yet in the table's log, in order, and return the table.
+
+    ``prepare`` reduces a batch to one row per customer and period; ``fold``
+    merges these into the buckets that hold the customers.
+    """
+    table = BucketedTable(spark, table_root, "customer_id")
     done = table.applied_batches()
     for batch_id, rows in batches:
-        if batch_id in done:
-            continue
-        version = (table.latest_version() or 0) + 1
-        table.commit(fold(table.read(), _batch_frame(spark, rows, source_table)), version, batch_id)
-        done.add(batch_id)
+        if batch_id not in done:
+            table.merge(prepare(_batch_frame(spark, rows, source_table)), fold, batch_id)
+            done.add(batch_id)
     return table.read()
 
 
@@ -44,22 +44,15 @@ def merge_batches(spark: SparkSession, table_root: str, batches: Iterable[Batch]
 MONTH_END_COLUMNS = ["customer_id", "month_beginning", "eom_balance"]
 
 
-def fold_month_end(previous: DataFrame | None, txns: DataFrame) -> DataFrame:
-    """Add a batch of transactions to the per-month totals and recompute the
-    month-end balances of the customers in the batch; a late row moves its
-    month and all later months. Other customers' rows are carried over."""
+def monthly_deltas(txns: DataFrame) -> DataFrame:
+    """Per customer and month: signed sum (debit by default) and how many rows had an amount."""
     signed = debit_signed()
-    deltas = txns.groupBy("customer_id", F.trunc("txn_date", "month").alias("month")).agg(
+    return txns.groupBy("customer_id", F.trunc("txn_date", "month").alias("month")).agg(
         F.coalesce(F.sum(signed), F.lit(0).cast("long")).alias("net"), F.count(signed).alias("amounts"))
-    if previous is None:
-        return _month_end_balances(deltas)
-    touched = deltas.select("customer_id").distinct()
-    kept = previous.join(touched, on="customer_id", how="left_anti")
-    again = previous.join(touched, on="customer_id", how="left_semi").select("customer_id", "month", "net", "amounts")
-    return kept.unionByName(_month_end_balances(again.unionByName(deltas)))
 
 
-def _month_end_balances(rows: DataFrame) -> DataFrame:
+def month_end_balances(rows: DataFrame) -> DataFrame:
+    """Month-end balances of customers from all their monthly sums; a late row moves its month and all later ones."""
     months = rows.groupBy("customer_id", "month").agg(F.sum("net").alias("net"), F.sum("amounts").alias("amounts"))
     w = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     return months.withColumns({
@@ -70,16 +63,18 @@ def _month_end_balances(rows: DataFrame) -> DataFrame:
 
 def merge_month_end(spark: SparkSession, table_root: str, batches: Iterable[Batch]) -> DataFrame:
     """Merge transaction batches into the month-end balance table at ``table_root``."""
-    out = merge_batches(spark, table_root, batches, "customer_transactions", fold_month_end)
+    fold = touched_only(month_end_balances, "customer_id", ["customer_id", "month", "net", "amounts"])
+    out = merge_batches(spark, table_root, batches, "customer_transactions", monthly_deltas, fold)
     if out is None:
         return spark.createDataFrame([], "customer_id bigint, month_beginning string, eom_balance bigint")
     return out.select(*MONTH_END_COLUMNS)
 
 
-def month_end_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the whole ``customer_transactions`` table, as one batch, into a fresh month-end table."""
+def month_end_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Merge the ``customer_transactions`` table in its order of arrival, in some ``batches``, into a fresh month-end table."""
     path = f"{data_dir.rstrip('/')}/customer_transactions.parquet"
-    return merge_month_end(spark, fresh_dir(spark, "tables", "month_end_upsert"), [(path, path)])
+    return merge_month_end(spark, fresh_dir(spark, "tables", "month_end_upsert"),
+                           arrivals(spark, path, SCHEMAS["customer_transactions"], batches))
 
 
 # ---------------------------------------------------------------- current plans
@@ -87,17 +82,9 @@ def month_end_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 CURRENT_PLAN_COLUMNS = ["customer_id", "plan_id", "plan_name", "start_date"]
 
 
-def fold_current_plan(plans: DataFrame):
-    """A fold keeping each customer's latest known-plan event by (start_date, plan_id)."""
-    names = plans.select("plan_id", "plan_name")
-
-    def fold(previous: DataFrame | None, events: DataFrame) -> DataFrame:
-        known = events.join(names, on="plan_id", how="inner").select(*CURRENT_PLAN_COLUMNS)
-        if previous is not None:
-            known = previous.select(*CURRENT_PLAN_COLUMNS).unionByName(known)
-        return last_by(known, ["customer_id"], ["start_date", "plan_id"], ["plan_id", "plan_name", "start_date"])
-
-    return fold
+def latest_plans(events: DataFrame) -> DataFrame:
+    """Each customer's latest event by (start_date, plan_id)."""
+    return last_by(events, ["customer_id"], ["start_date", "plan_id"], ["plan_id", "plan_name", "start_date"])
 
 
 def merge_current_plan(spark: SparkSession, table_root: str, batches: Iterable[Batch], plans: DataFrame) -> DataFrame:
@@ -106,17 +93,20 @@ def merge_current_plan(spark: SparkSession, table_root: str, batches: Iterable[B
     An older event arriving late never replaces a newer one, and merging a
     batch twice changes nothing.
     """
-    out = merge_batches(spark, table_root, batches, "subscriptions", fold_current_plan(plans))
+    names = plans.select("plan_id", "plan_name")
+    out = merge_batches(spark, table_root, batches, "subscriptions", lambda events: latest_plans(events.join(names, "plan_id")),
+                        touched_only(latest_plans, "customer_id", CURRENT_PLAN_COLUMNS))
     if out is None:
         return spark.createDataFrame([], "customer_id bigint, plan_id bigint, plan_name string, start_date date")
     return out.select(*CURRENT_PLAN_COLUMNS)
 
 
-def current_plan_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the whole ``subscriptions`` table, as one batch, into a fresh current-plan table."""
+def current_plan_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Merge the ``subscriptions`` table in its order of arrival, in some ``batches``, into a fresh current-plan table."""
     path = f"{data_dir.rstrip('/')}/subscriptions.parquet"
     plans = load(spark, data_dir, "plans")
-    return merge_current_plan(spark, fresh_dir(spark, "tables", "current_plan_upsert"), [(path, path)], plans)
+    return merge_current_plan(spark, fresh_dir(spark, "tables", "current_plan_upsert"),
+                              arrivals(spark, path, SCHEMAS["subscriptions"], batches), plans)
 
 
 CURRENT_PLAN_SQL = """

@@ -105,3 +105,53 @@ def test_stream_reads_no_similarly_named_sibling(spark, scratch_dir):
     for name in ("customer_transactions.parquet", "customer_transactions.parquet_old"):
         _transactions(spark, [(1, 100)]).write.parquet(os.path.join(scratch_dir, name))
     assert [r["running_balance"] for r in running_balance_stream(spark, scratch_dir).collect()] == [100]
+
+
+def _files(root):
+    """Data files of a table with their inode numbers and times, by bucket."""
+    found = {}
+    for folder, _, names in os.walk(os.path.join(root, "data")):
+        for name in names:
+            if name.endswith(".parquet"):
+                stat = os.stat(os.path.join(folder, name))
+                found.setdefault(folder.rpartition("bucket=")[2], {})[os.path.join(folder, name)] = stat.st_ino, stat.st_mtime_ns
+    return found
+
+
+def test_a_merge_leaves_untouched_buckets_alone(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "table")
+    merge_month_end(spark, root, [("first", _transactions(spark, [(c, c) for c in range(300)]))])
+    before = _files(root)
+    out = merge_month_end(spark, root, [("late", _transactions(spark, [(7, 1000), (7, 1)]))])
+    after = _files(root)
+    assert len(before) > 50
+    assert sum(after[b] != before[b] for b in before) == 1
+    assert all(after[b].items() >= before[b].items() for b in before)
+    assert {r["customer_id"]: r["eom_balance"] for r in out.collect()} == {c: c for c in range(300)} | {7: 1008}
+
+
+def test_a_merge_that_failed_is_done_again(spark, scratch_dir):
+    from bizlens.streaming import snapshots
+
+    root = os.path.join(scratch_dir, "table")
+    merge_month_end(spark, root, [("first", _transactions(spark, [(1, 5)]))])
+    table = snapshots.BucketedTable(spark, root, "customer_id")
+    # the data of a merge whose commit never came
+    _transactions(spark, [(1, 999)]).write.parquet(f"{root}/data/v=2/bucket=0")
+    assert [r["eom_balance"] for r in table.read().collect()] == [5]
+    out = merge_month_end(spark, root, [("second", _transactions(spark, [(1, 5)])), ("none", _transactions(spark, []))])
+    assert [r["eom_balance"] for r in out.collect()] == [10]
+    assert table.applied_batches() == {"first", "second", "none"}
+
+
+def test_arrivals_hold_every_row_once(spark, odd):
+    from bizlens.sources import SCHEMAS
+    from bizlens.streaming.snapshots import arrivals
+
+    path = os.path.join(odd, "customer_transactions.parquet")
+    parts = arrivals(spark, path, SCHEMAS["customer_transactions"], 4)
+    counts = [part.count() for _, part in parts]
+    assert sum(counts) == pq.read_table(path).num_rows and min(counts) > 0 and len({name for name, _ in parts}) == 4
+    last = [part.agg({"txn_date": "max"}).first()[0] for _, part in parts[:-1]]
+    first = [part.agg({"txn_date": "min"}).first()[0] for _, part in parts[1:]]
+    assert any(a > b for a, b in zip(last, first))  # some rows come late
