@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.llm.components import connected_components
+from bizlens.llm.memory import give_back_memory
 from bizlens.llm.words import BASE, Words, mixed, shingles_of, words_of
 from bizlens.sources.tables import fresh_dir, write_table
 
@@ -37,6 +38,9 @@ MIN_PERCENT = 75
 BLOCK_DOCUMENTS = 1500
 BLOCK_SHINGLES = 1_500_000
 
+#: Rows of a group's matrices that are worked on at a time.
+STRIP = 256
+
 _EMPTY = np.uint64(2**64 - 1)
 
 
@@ -101,6 +105,7 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 [batch.column(0).slice(words.first, len(sizes)), pa.array(sizes, pa.int64()),
                  pa.array(_set_keys(sets), pa.binary()), pa.ListArray.from_arrays(edges, keys.ravel())],
                 ["doc_id", "n_shingles", "set_key", "bands"])
+    give_back_memory()
 
 
 def confirmed_roots(sets: Words, ids: np.ndarray, min_percent: int = MIN_PERCENT) -> np.ndarray:
@@ -113,16 +118,19 @@ def confirmed_roots(sets: Words, ids: np.ndarray, min_percent: int = MIN_PERCENT
     edge = np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1], [True])))
     spread = np.diff(edge)
     common = np.zeros((n, n), dtype=np.float32)
+    # whatever else has a value for each pair exists for a strip of rows at a time
+    strips = [slice(a, a + STRIP) for a in range(0, n, STRIP)]
     often = spread > 32
     # shingles that many sets share: one product of indicator matrices counts them for all pairs
     wide = np.flatnonzero(often)
-    for first in range(0, len(wide), 2048):
-        some = wide[first:first + 2048]
+    for first in range(0, len(wide), 1024):
+        some = wide[first:first + 1024]
         column = np.repeat(np.arange(len(some)), spread[some])
         rows = np.concatenate([owner[edge[c]:edge[c + 1]] for c in some])
         has = np.zeros((n, len(some)), dtype=np.float32)
         has[rows, column] = 1
-        common += has @ has.T
+        for strip in strips:
+            common[strip] += has[strip] @ has.T
     # the rest: neighbours at distance 1, 2, ... in the list of each shingle's owners
     rare = np.repeat(~often & (spread > 1), spread)
     values, owner = values[rare], owner[rare]
@@ -133,14 +141,17 @@ def confirmed_roots(sets: Words, ids: np.ndarray, min_percent: int = MIN_PERCENT
         a, b = owner[same], owner[same + gap]
         np.add.at(common, (a, b), 1)
         np.add.at(common, (b, a), 1)
-    union = sizes[:, None] + sizes[None, :] - common
-    linked = 100 * common.astype(np.float64) >= min_percent * union
+    linked = np.zeros((n, n), dtype=bool)
+    for strip in strips:
+        union = sizes[strip, None] + sizes[None, :] - common[strip]
+        linked[strip] = 100 * common[strip].astype(np.float64) >= min_percent * union
+    del common
     np.fill_diagonal(linked, True)
     rank = np.empty(n, dtype=np.int64)
     by_id = np.argsort(ids, kind="stable")
     rank[by_id] = np.arange(n)
     while True:
-        lower = np.where(linked, rank[None, :], n).min(axis=1)
+        lower = np.concatenate([np.where(linked[strip], rank[None, :], n).min(axis=1) for strip in strips])
         if (lower == rank).all():
             return ids[by_id][rank]
         rank = lower
@@ -161,6 +172,8 @@ def _link_group(table: pa.Table) -> pa.Table:
         moved = roots != ids[first:last]
         a.append(ids[first:last][moved])
         b.append(roots[moved])
+    del parts, hashes, own, table
+    give_back_memory()
     return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
 

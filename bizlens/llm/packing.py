@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bizlens.llm.memory import give_back_memory
 from bizlens.llm.split_automaton import pieces_of
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -162,9 +163,6 @@ def pack_lengths(lengths: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray,
     return tuple(np.concatenate(column) for column in zip(*parts))
 
 
-_ENCODERS: dict[str, CachedEncoder] = {}
-
-
 def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Tokenize and pack all documents into sequences of at most 2048 tokens.
 
@@ -177,11 +175,7 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from bizlens.llm import packing
-
-        if tokenizer not in packing._ENCODERS:
-            packing._ENCODERS[tokenizer] = packing.CachedEncoder(tokenizer)
-        encoder = packing._ENCODERS[tokenizer]
+        encoder = CachedEncoder(tokenizer)
         end = np.array([END_ID], dtype="<u4").tobytes()
         base = TaskContext.get().partitionId() << 40
         ids: list = []
@@ -214,6 +208,8 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
                     yield from packed()
         if ids:
             yield from packed()
+        del encoder
+        give_back_memory()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).mapInArrow(
