@@ -11,6 +11,8 @@ is drawn again, and made longer if that happens repeatedly.
 from __future__ import annotations
 
 import hmac
+import ipaddress
+import itertools
 import re
 import secrets
 from collections.abc import Iterator
@@ -22,36 +24,51 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from bizlens.sources.tables import fresh_dir, write_table
 
-#: A text without a match holds nothing to replace; this is much quicker than looking for entities.
-HINT = r"@|[0-9](?:[ .-]?[0-9]){2}|[0-9a-fA-F]{32}|AKIA|(?i:passw|pwd)|(?:^|\P{L})(?:Mr|Mrs|Ms|Herrn?|Frau|Monsieur|Madame|Señora?|Господин|Госпожа|Κύριος|Κυρία)\P{L}"
+#: Titles tell a name's gender, unless anyone may have them.
+MALE = ("Mr", "Mister", "Sir", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Господин", "Κύριος")
+FEMALE = ("Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Mlle", "Señora", "Señorita", "Sra", "Srta", "Госпожа", "Κυρία")
+ANYONE = ("Dr", "Doctor", "Prof", "Professor")
+# looking at the first letter before all titles saves much time
+_INITIAL = "(?=[" + "".join(sorted({title[0] for title in MALE + FEMALE + ANYONE})) + "])"
+_TITLE = "|".join(sorted(MALE + FEMALE + ANYONE, key=len, reverse=True))
 
-#: Titles tell a name's gender.
-MALE = ("Mr", "Herr", "Herrn", "Monsieur", "Señor", "Господин", "Κύριος")
-FEMALE = ("Mrs", "Ms", "Frau", "Madame", "Señora", "Госпожа", "Κυρία")
+#: A text without a match holds nothing to replace; this is much quicker than looking for entities.
+HINT = (r"@|[0-9](?:[ .-]?[0-9]){2}|[0-9a-fA-F]{32}|AKIA|gh[opsru]_|:[0-9a-fA-F]{0,4}:[0-9a-fA-F]"
+        r"|(?i:passw|pwd|api[_-]?key|(?:access|auth)[_-]?token|secret[_-]?key)|(?:^|\P{L})" + _INITIAL + "(?:" + _TITLE + r")\P{L}")
 
 _GAP = r"[^\w()+]{0,5}"  # phone numbers may have marks between their parts
-_TITLE = "|".join(sorted(MALE + FEMALE, key=len, reverse=True))
+_NAME = r"[^\W\d_]+(?:[-'’][^\W\d_]+)*"
 PATTERN = re.compile(rf"""
     (?P<email>[\w.+-]*\w@[\w-]+(?:\.[\w-]+)+)
-  | (?P<secret>(?<![0-9A-Za-z])(?:AKIA[0-9A-Z]{{16}}|[0-9a-fA-F]{{32,}})(?![0-9A-Za-z]))
-  | (?i:passw(?:or)?d|pwd)\s*[=:]\s*["']?(?P<password>[^\s"']{{4,}})
-  | (?P<address>(?<![\w.])\d{{1,3}}(?:\.\d{{1,3}}){{3}}(?![\w]|\.\d))
+  | (?P<secret>(?<![0-9A-Za-z])(?:AKIA[0-9A-Z]{{16}}|gh[opsru]_[0-9A-Za-z]{{20,}}|[0-9a-fA-F]{{32,}})(?![0-9A-Za-z]))
+  | (?i:passw(?:or)?d|pwd|api[_-]?key|(?:access|auth)[_-]?token|secret[_-]?key)["']?\s*[=:]\s*["']?(?P<password>[^\s"']{{4,}})
+  | (?P<address>(?<![\w.])\d{{1,3}}(?:\.\d{{1,3}}){{3}}(?![\w]|\.\d)
+      |(?<![\w:.])[0-9a-fA-F]{{0,4}}(?::[0-9a-fA-F]{{0,4}}){{2,7}}(?![\w:]))
   | (?P<card>(?<![\w.+-])\d(?:[ -]?\d){{12,18}}(?![\w-]))
-  | (?P<phone>(?:(?<!\w)\+\d{{1,3}}{_GAP})?\(\d{{2,4}}\){_GAP}\d{{3}}[ .-]?\d{{3,4}}(?!\w)
-      |(?<!\w)\+\d{{1,3}}(?:[ .-]?\d{{2,4}}){{2,5}}(?!\w)|(?<!\w)\+\d(?:[ .-]?\d){{7,14}}(?!\w)|(?<![\w-])\d{{3}}-\d{{3}}-\d{{4}}(?![\w-]))
-  | (?P<person>(?<!\w)(?P<title>{_TITLE})\.?\s+(?P<names>[^\W\d_]+(?:\s(?!(?:{_TITLE})\b)[^\W\d_]+)?))
+  | (?P<id>(?<![\w.-])\d{{3}}-\d{{2}}-\d{{4}}(?![\w-]))
+  | (?P<phone>(?=[(+\d])(?:(?:(?<!\w)\+\d{{1,3}}{_GAP})?\(\d{{2,4}}\){_GAP}\d{{3}}[ .-]?\d{{3,4}}(?!\w)
+      |(?<!\w)\+\d{{1,3}}(?:[ .-]?\d{{2,4}}){{2,5}}(?!\w)|(?<!\w)\+\d(?:[ .-]?\d){{7,14}}(?!\w)
+      |(?<![\w.,-])(?:1[ .-])?\d{{3}}(?P<mark>[.-])\d{{3}}(?P=mark)\d{{4}}(?![\w-]|[.,]\d)
+      |(?<![\w.,-])[2-9]\d{{9}}(?![\w-]|[.,]\d)
+      |(?<![\w.,-])(?=0\d(?:[ -]?\d){{7,10}}(?![ -]?\d|\w))0\d{{1,4}}(?:[ -]\d{{3,8}}){{1,2}}(?![\w-]|[.,]\d)))
+  | (?P<person>(?<!\w){_INITIAL}(?P<title>(?:{_TITLE})(?:\.?\s+(?:{_TITLE})(?!\w))*)\.?\s+(?P<names>{_NAME}(?:\s(?!(?:{_TITLE})\b){_NAME}){{0,3}}))
 """, re.VERBOSE)
 
+_LETTERS = re.compile(r"[^\W\d_]+")
 _WORD = re.compile(r"(?<!\w)[^\W\d_]{2,}(?!\w)")
 
 _LATIN, _CYRILLIC, _GREEK = "latin", "cyrillic", "greek"
-#: Consonants, vowels, and how female and male given names end, by script.
+#: Consonants, vowels, and how given names of women, men and anyone end, by script.
 _SOUNDS = {
-    _LATIN: ("bdfgklmnprstv", "aeiou", "ina", "on"),
-    _CYRILLIC: ("бвгдзклмнпрст", "аеиоу", "ина", "он"),
-    _GREEK: ("βγδζκλμνπρστφ", "αεηιο", "ινα", "ων"),
+    _LATIN: ("bdfgklmnprstv", "aeiou", "ina", "on", "is"),
+    _CYRILLIC: ("бвгдзклмнпрст", "аеиоу", "ина", "он", "ис"),
+    _GREEK: ("βγδζκλμνπρστφ", "αεηιο", "ινα", "ων", "ις"),
 }
+#: Kinds of names: given names by gender, and surnames.
+NAMES = ("female", "male", "given", "surname")
 
+#: Access keys begin with four fixed characters.
+_KEYS = ("AKIA", "ghp_", "gho_", "ghu_", "ghs_", "ghr_")
 #: What stands for the marks of a password.
 _MARKS = "!#$%&*+-=?^_~"
 #: Draws in an entity's own length; each further one is a character or syllable longer.
@@ -65,26 +82,44 @@ def _script(text: str) -> str:
 
 
 def _person(match: re.Match) -> list[tuple[int, int, Entity]]:
-    """The given name and the surname of a titled name; a single name is a surname."""
-    gender = "female" if match["title"] in FEMALE else "male"
-    words = [w for w in re.finditer(r"\S+", match["names"])]
-    if not words[0][0][0].isupper():
-        return []
-    if len(words) == 2 and not words[1][0][0].isupper():
-        words.pop()
-    kinds = ["surname"] if len(words) == 1 else [gender, "surname"]
+    """The given names and the surname after a title; a single name is a surname.
+
+    Names joined by a hyphen are one each. A single letter before an apostrophe
+    belongs to the name's form and stays.
+    """
+    titles = set(re.findall(r"\w+", match["title"]))
+    gender = "female" if titles & set(FEMALE) else "male" if titles & set(MALE) else "given"
+    words = list(itertools.takewhile(lambda w: w[0][0].isupper(), re.finditer(r"\S+", match["names"])))
     start = match.start("names")
-    return [(start + w.start(), start + w.end(), (kind, w[0].lower())) for kind, w in zip(kinds, words)]
+    found = []
+    for k, word in enumerate(words):
+        kind = "surname" if k == len(words) - 1 else gender
+        found += [(start + word.start() + part.start(), start + word.start() + part.end(), (kind, part[0].lower()))
+                  for part in _LETTERS.finditer(word[0]) if len(part[0]) > 1 or word[0][part.end():part.end() + 1] not in ("'", "’")]
+    return found
+
+
+def _is_address(text: str) -> bool:
+    """Times and names in code look a little like addresses of the longer kind."""
+    if "." in text:
+        return True
+    try:
+        ipaddress.IPv6Address(text)
+    except ValueError:
+        return False
+    return any(c.isdigit() for c in text) and len(text) > 3
 
 
 def _with_untitled(text: str, found: list[tuple[int, int, Entity]]) -> list[tuple[int, int, Entity]]:
     """Add the mentions without a title of the names found in a text: whole, capitalised words, but no initials."""
     names: dict[str, Entity] = {}
     for *_, entity in found:
-        if entity[0] in ("male", "female", "surname"):
-            names.setdefault(entity[1], entity)
+        if entity[0] in NAMES and names.get(entity[1], ("given",))[0] == "given":
+            names[entity[1]] = entity
     if not names:
         return found
+    # someone with a doctor's title may have another one elsewhere
+    found = [(a, b, names[e[1]] if e[0] == "given" else e) for a, b, e in found]
     out, at = [], 0
     for start, end, entity in [*found, (len(text), len(text), None)]:
         out += [(w.start(), w.end(), names[w[0].lower()]) for w in _WORD.finditer(text, at, start)
@@ -102,16 +137,18 @@ def find_entities(text: str) -> list[tuple[int, int, Entity]]:
     """
     found = []
     for match in PATTERN.finditer(text):
-        kind = next(k for k in ("email", "secret", "password", "address", "card", "phone", "person") if match[k] is not None)
+        kind = next(k for k in ("email", "secret", "password", "address", "card", "id", "phone", "person") if match[k] is not None)
         if kind == "person":
             found += _person(match)
             continue
         value = match[kind]
-        if kind in ("card", "phone"):
+        if kind == "address" and not _is_address(value):
+            continue
+        if kind in ("card", "id", "phone"):
             value = re.sub(r"\D", "", value)
             if kind == "phone":
                 value = value[-10:]  # with or without a country code, it is the same line
-        elif kind == "email" or kind == "secret" and not value.startswith("AKIA"):
+        elif kind in ("email", "address") or kind == "secret" and not value.startswith(_KEYS):
             value = value.lower()
         found.append((match.start(kind), match.end(kind), (kind, value)))
     return _with_untitled(text, found)
@@ -139,19 +176,21 @@ def surrogate(key: bytes, entity: Entity, attempt: int = 0) -> str:
     draws = _draws(key, entity, attempt)
     longer = max(0, attempt + 1 - SAME_LENGTH)
     pick = lambda choices: choices[next(draws) % len(choices)]
-    if kind in ("male", "female", "surname"):
-        consonants, vowels, female, male = _SOUNDS[_script(value)]
+    if kind in NAMES:
+        consonants, vowels, female, male, given = _SOUNDS[_script(value)]
         stem = "".join(pick(consonants) + pick(vowels) for _ in range(3 + longer)) + pick(consonants)
-        return stem + {"female": female, "male": male, "surname": pick(vowels) + pick(consonants)}[kind]
+        return stem + {"female": female, "male": male, "given": given, "surname": pick(vowels) + pick(consonants)}[kind]
+    if kind == "address" and ":" in value:
+        return re.sub("[0-9a-f]", lambda _: pick("123456789abcdef"), value)
     if kind == "address":
         return ".".join(str(1 + next(draws) % 254) for _ in range(4))
     if kind != "secret":  # access keys have a fixed length, and there are more than enough
         value = "0" * longer + value
     kept = {"email": value.rfind("."), "secret": len(value)}.get(kind, len(value))
-    hexadecimal = kind == "secret" and not value.startswith("AKIA")
+    hexadecimal = kind == "secret" and not value.startswith(_KEYS)
     out = []
     for k, c in enumerate(value):
-        if k >= kept or kind == "secret" and value.startswith("AKIA") and k < 4:
+        if k >= kept or kind == "secret" and value.startswith(_KEYS) and k < 4:
             out.append(c)
         elif hexadecimal:
             out.append(pick("0123456789abcdef"))
@@ -171,7 +210,7 @@ def surrogate(key: bytes, entity: Entity, attempt: int = 0) -> str:
 
 def _in_form_of(mention: str, kind: str, value: str) -> str:
     """A surrogate written the way the mention was."""
-    if kind in ("card", "phone"):
+    if kind in ("card", "id", "phone"):
         digits = iter(value)
         extra = sum(c.isdigit() for c in mention) - 10 if kind == "phone" else 0  # a country code stays
         out = []
@@ -184,7 +223,7 @@ def _in_form_of(mention: str, kind: str, value: str) -> str:
         return "".join([*out, *digits])
     if mention.isupper() and kind != "address":
         return value.upper()
-    return value.capitalize() if kind in ("male", "female", "surname") else value
+    return value.capitalize() if kind in NAMES else value
 
 
 def replace_entities(text: str, values: dict[Entity, str]) -> str:
@@ -245,9 +284,11 @@ def with_surrogates(docs: DataFrame, key: str | None = None) -> DataFrame:
     Returns (``doc``, ``text``, ``n_replaced``) for each input row: the row as it
     was, its new text and the number of distinct entities replaced. Null texts
     stay null. ``key`` makes results repeatable from run to run; without one, a
-    new secret is drawn. Emails, telephone and card numbers, IP addresses,
-    access keys, long hexadecimal tokens, passwords and titled names are
-    replaced, the names also where the same text repeats them without a title. Texts without any of these are returned as they are.
+    new secret is drawn. Emails, telephone, card and social security numbers, IP
+    addresses, access keys, long hexadecimal tokens, passwords and titled names
+    are replaced, the names also where the same text repeats them without a
+    title. Names that never have a title aren't found. Texts without any of
+    these are returned as they are.
     """
     secret = (key or secrets.token_hex(32)).encode()
     root = fresh_dir(docs.sparkSession, "personal_data")
