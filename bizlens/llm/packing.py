@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.llm.memory import give_back_memory
+from bizlens.llm.memory import kept_between_tasks
 from bizlens.llm.split_automaton import pieces_of
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -175,7 +175,6 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = CachedEncoder(tokenizer)
         end = np.array([END_ID], dtype="<u4").tobytes()
         base = TaskContext.get().partitionId() << 40
         ids: list = []
@@ -198,18 +197,17 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
             ids, texts, size = [], [], 0
 
         kind = None
-        for batch in batches:
-            kind = batch.column(0).type
-            for name, text in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
-                ids.append(name)
-                texts.append(text + end)
-                size += len(text) // 4 + 1
-                if size >= BLOCK_TOKENS:
-                    yield from packed()
+        with kept_between_tasks(tokenizer, lambda: CachedEncoder(tokenizer)) as encoder:
+            for batch in batches:
+                kind = batch.column(0).type
+                for name, text in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
+                    ids.append(name)
+                    texts.append(text + end)
+                    size += len(text) // 4 + 1
+                    if size >= BLOCK_TOKENS:
+                        yield from packed()
         if ids:
             yield from packed()
-        del encoder
-        give_back_memory()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).mapInArrow(
