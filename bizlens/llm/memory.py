@@ -41,6 +41,7 @@ def kept_between_tasks(name: Hashable, make: Callable[[], object]) -> Iterator[o
     yield value
     turn = object()
     _kept[name] = turn, value
+    give_back_memory()
     timer = threading.Timer(WAIT, _drop, (name, turn))
     timer.daemon = True
     timer.start()

@@ -206,8 +206,8 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
                     size += len(text) // 4 + 1
                     if size >= BLOCK_TOKENS:
                         yield from packed()
-        if ids:
-            yield from packed()
+            if ids:
+                yield from packed()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).mapInArrow(
