@@ -1,20 +1,26 @@
 """Scoring texts with a log-bilinear neural language model.
 
 The model predicts a token from the two before it. It adds the vectors of
-both, each weighted by its distance, and compares the sum with the vector of
-every frequent word; a softmax over these scores gives the token's
-probability. Rarer words share one outcome there, split among them by their
-counts in the training texts, so that all probabilities together are 1.
+both, each weighted by its distance, and compares the sum with a vector for
+every outcome. The vocabulary grows with the training texts, so the outcomes
+form two levels. The most frequent ones and branches of rarer ones compete
+first; then the words of the chosen branch do. The product of the two
+softmaxes is the token's probability, for a cost that grows with the square
+root of the vocabulary. Words outside the vocabulary share one outcome, split
+among them by their counts, so that all probabilities together are 1.
 
 Learning uses noise-contrastive estimation: the model learns to tell real
 tokens from ones drawn from the word frequencies, which needs no sum over the
-vocabulary. Training is data-parallel. Every task trains on all of its texts
-from the same start, and the weights are averaged by the number of tokens.
+outcomes. Training is data-parallel and takes several rounds. In each, every
+task goes through all of its texts from the same start, and the vectors that
+it changed are averaged with those of other tasks by their numbers of tokens.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from copy import copy
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,22 +32,23 @@ from pyspark.sql import functions as F
 from bizlens.llm.words import Words, words_of
 from bizlens.sources.tables import fresh_dir, write_table
 
-#: Words that the neural model tells apart.
-FREQUENT = 1022
-#: Words whose counts every executor holds (4 MB); counts of others are joined.
+#: The vocabulary has so many words for each unit of the cube root of the training tokens:
+#: 4,800 words for 3.4 million tokens, 800,000 (160 MB of vectors) for 16 trillion.
+GROWTH = 32
+#: Words whose counts every executor holds (4 MB), or the vocabulary if it is larger; counts of others are joined.
 KNOWN_COUNTS = 1 << 18
 #: Rarer words are told apart in the context by their endings, in so many groups.
 ENDINGS = 256
+#: Outcomes that compete on the first level by themselves; rarer ones do so in branches.
+SINGLE = 256
 DIMENSIONS = 24
 NOISE = 64
 BATCH = 4096
 RATE = 0.08
+ROUNDS = 2
 
-#: Outcomes: the end of a text, any rarer word, then the frequent words.
-END, RARE, OUTCOMES = 0, 1, FREQUENT + 2
-#: Context only: before the start of a text; then the groups of endings.
-START = OUTCOMES
-CONTEXTS = OUTCOMES + 1 + ENDINGS
+#: Outcomes: the end of a text, any word outside the vocabulary, then the vocabulary.
+END, RARE = 0, 1
 #: Stands for the end of a text among the word hashes.
 END_HASH = np.uint64(0x454E44)
 
@@ -55,15 +62,20 @@ class Vocabulary:
     outcomes: np.ndarray
 
     @staticmethod
-    def of(hashes: np.ndarray, counts: np.ndarray) -> Vocabulary:
-        """From tokens in order of falling counts."""
+    def of(hashes: np.ndarray, counts: np.ndarray, size: int) -> Vocabulary:
+        """From tokens in order of falling counts; the first ``size`` words have outcomes of their own."""
         words = hashes != END_HASH
         outcomes = np.where(words, RARE, END)
-        best = np.flatnonzero(words)[:FREQUENT]
+        best = np.flatnonzero(words)[:size]
         outcomes[best] = RARE + 1 + np.arange(len(best))
         order = np.argsort(hashes)
         return Vocabulary(hashes[order], counts[order], outcomes[order])
 
+    @property
+    def start(self) -> int:
+        """The context before a text, numbered after the last outcome."""
+        return max(int(self.outcomes.max(initial=0)), RARE) + 1
+
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Index of each hash, or -1."""
         if not len(self.hashes):
@@ -72,86 +84,132 @@ class Vocabulary:
         return np.where(self.hashes[at] == hashes, at, -1)
 
 
-@dataclass
 class LogBilinear:
-    """``context`` vectors, the two distances' ``weights``, ``target`` vectors and a ``bias`` per outcome."""
+    """The model's vectors, all in one ``table``; ``frequency`` holds each outcome's share of the training tokens.
 
-    context: np.ndarray
-    weights: np.ndarray
-    target: np.ndarray
-    bias: np.ndarray
+    The table's rows are the contexts (outcomes, the start of a text, endings),
+    the two distances' weights, and the competitors: single outcomes and
+    branches on the first level, then the words of every branch. The last
+    column holds the competitors' biases.
+    """
 
-    @staticmethod
-    def start(frequency: np.ndarray) -> LogBilinear:
-        """Small fixed random vectors, and biases that give every outcome its frequency."""
+    def __init__(self, frequency: np.ndarray):
+        outcomes = len(frequency)
+        self.start = outcomes
+        self.contexts = outcomes + 1 + ENDINGS
+        self.single = min(SINGLE, outcomes)
+        deep = frequency[self.single:]
+        self.width = max(1, math.isqrt(len(deep)))
+        first = np.arange(0, len(deep), self.width)
+        branches = np.add.reduceat(deep, first) if len(deep) else deep
+        self.top = self.single + len(branches)
+        # each group's shares sum to 1, so a group's noise lies between two whole numbers of their running sum
+        self.share = np.concatenate([frequency[:self.single], branches,
+                                     deep / np.repeat(branches, self.width)[:len(deep)]])
+        self.chance = np.cumsum(self.share)
+        self.competitors = self.contexts + 2
         random = np.random.default_rng(7)
-        draw = lambda n: (random.standard_normal((n, DIMENSIONS)) * 0.1).astype(np.float32)
-        return LogBilinear(draw(CONTEXTS), np.ones((2, DIMENSIONS), np.float32), draw(OUTCOMES),
-                           np.log(frequency).astype(np.float32))
-
-    def arrays(self) -> list[np.ndarray]:
-        return [self.context, self.weights, self.target, self.bias]
+        self.table = (random.standard_normal((self.competitors + len(self.share), DIMENSIONS + 1)) * 0.1).astype(np.float32)
+        self.table[self.contexts:self.competitors] = 1
+        self.table[:self.competitors, -1] = 0
+        self.table[self.competitors:, -1] = np.log(self.share)
+
+    def group(self, number: int) -> tuple[int, int]:
+        """First and last competitor (exclusive) of the first level (0) or of a branch (from 1)."""
+        if not number:
+            return 0, self.top
+        first = self.top + (number - 1) * self.width
+        return first, min(first + self.width, len(self.share))
+
+    def levels(self, outcome: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[int, np.ndarray]]]:
+        """Each outcome's competitors on both levels, and for each branch that occurs the places of its outcomes."""
+        branch = (outcome - self.single) // self.width
+        above = np.where(outcome < self.single, outcome, self.single + branch)
+        deep = np.flatnonzero(outcome >= self.single)
+        deep = deep[np.argsort(branch[deep], kind="stable")]
+        numbers, first = np.unique(branch[deep], return_index=True)
+        runs = np.split(deep, first[1:]) if len(deep) else []
+        return above, self.top + outcome - self.single, list(zip((numbers + 1).tolist(), runs))
 
     def predicted(self, near: np.ndarray, far: np.ndarray) -> np.ndarray:
-        return self.context[near] * self.weights[0] + self.context[far] * self.weights[1]
+        """The vectors expected after each context, with a one that takes in the bias."""
+        weights = self.table[self.contexts:self.competitors]
+        out = self.table[near] * weights[0] + self.table[far] * weights[1]
+        out[:, -1] = 1
+        return out
+
+    def train(self, near: np.ndarray, far: np.ndarray, outcome: np.ndarray, squares: np.ndarray,
+              random: np.random.Generator) -> None:
+        """One pass over the tokens, first on the first level, then in each branch."""
+        above, below, branches = self.levels(outcome)
+        for number, places in [(0, random.permutation(len(outcome)))] + branches:
+            row = below if number else above
+            for a in range(0, len(places), BATCH):
+                part = places[a:a + BATCH]
+                self._learn(near[part], far[part], row[part], number, squares, random)
 
-    def train(self, near: np.ndarray, far: np.ndarray, outcome: np.ndarray, frequency: np.ndarray,
-              squares: list[np.ndarray], random: np.random.Generator) -> None:
-        """One pass of noise-contrastive estimation with AdaGrad steps over batches of tokens.
+    def _learn(self, near: np.ndarray, far: np.ndarray, row: np.ndarray, number: int, squares: np.ndarray,
+               random: np.random.Generator) -> None:
+        """An AdaGrad step of noise-contrastive estimation within one group.
 
         The tokens of a batch share their noise, which makes it a matrix product.
         """
-        chance = np.cumsum(frequency)
-        for a in range(0, len(outcome), BATCH):
-            x1, x2, y = near[a:a + BATCH], far[a:a + BATCH], outcome[a:a + BATCH]
-            noise = np.minimum(np.searchsorted(chance, random.random(NOISE)), OUTCOMES - 1)
-            c1, c2 = self.context[x1], self.context[x2]
-            h, t, q = c1 * self.weights[0] + c2 * self.weights[1], self.target[y], self.target[noise]
-            real = np.einsum("ij,ij->i", h, t) + self.bias[y] - np.log(NOISE * frequency[y])
-            fake = h @ q.T + self.bias[noise] - np.log(NOISE * frequency[noise])
-            up = (1 / (1 + np.exp(np.clip(real, -30, 30)))).astype(np.float32)
-            down = (1 / (1 + np.exp(-np.clip(fake, -30, 30)))).astype(np.float32)
-            dh = up[:, None] * t - down @ q
-            rows = np.concatenate([y, noise])
-            steps = [
-                _summed(np.concatenate([x1, x2]), np.concatenate([dh * self.weights[0], dh * self.weights[1]]), CONTEXTS),
-                np.stack([(dh * c1).sum(0), (dh * c2).sum(0)]),
-                _summed(rows, np.concatenate([up[:, None] * h, -(down.T @ h)]), OUTCOMES),
-                np.bincount(rows, np.concatenate([up, -down.sum(0)]), OUTCOMES)]
-            for value, step, square in zip(self.arrays(), steps, squares):
-                step = (step / len(y)).astype(np.float32)
-                square += step * step
-                value += RATE * step / np.sqrt(square + 1e-10)
-
-    def log_normalizers(self, near: np.ndarray, far: np.ndarray) -> np.ndarray:
-        """Log of the softmax's sum over all outcomes for each context."""
+        first, last = self.group(number)
+        noise = np.clip(np.searchsorted(self.chance, number + random.random(NOISE)), first, last - 1)
+        weights = self.table[self.contexts:self.competitors]
+        c1, c2 = self.table[near], self.table[far]
+        h = c1 * weights[0] + c2 * weights[1]
+        h[:, -1] = 1
+        t, q = self.table[self.competitors + row], self.table[self.competitors + noise]
+        real = np.einsum("ij,ij->i", h, t) - np.log(NOISE * self.share[row])
+        fake = h @ q.T - np.log(NOISE * self.share[noise])
+        up = (1 / (1 + np.exp(np.clip(real, -30, 30)))).astype(np.float32)
+        down = (1 / (1 + np.exp(-np.clip(fake, -30, 30)))).astype(np.float32)
+        dh = up[:, None] * t - down @ q
+        dh[:, -1] = 0
+        rows, step = _summed(
+            np.concatenate([near, far, [self.contexts, self.contexts + 1], self.competitors + row, self.competitors + noise]),
+            np.concatenate([dh * weights[0], dh * weights[1], [(dh * c1).sum(0), (dh * c2).sum(0)],
+                            up[:, None] * h, -(down.T @ h)]))
+        step /= BATCH
+        squares[rows] += step * step
+        self.table[rows] += RATE * step / np.sqrt(squares[rows] + 1e-10)
+
+    def _log_sums(self, near: np.ndarray, far: np.ndarray, number: int) -> np.ndarray:
+        """Log of the softmax's sum over a group for each context."""
+        first, last = self.group(number)
+        rivals = self.table[self.competitors + first:self.competitors + last].T
         out = np.empty(len(near), np.float32)
         for a in range(0, len(near), BATCH):
-            scores = self.predicted(near[a:a + BATCH], far[a:a + BATCH]) @ self.target.T + self.bias
+            scores = self.predicted(near[a:a + BATCH], far[a:a + BATCH]) @ rivals
             top = scores.max(axis=1)
             out[a:a + BATCH] = top + np.log(np.exp(scores - top[:, None]).sum(axis=1))
         return out
 
-    def log_probabilities(self, near: np.ndarray, far: np.ndarray, outcome: np.ndarray) -> np.ndarray:
-        """Natural log of each outcome's probability; contexts that recur are summed over once."""
-        contexts, which = np.unique(near * CONTEXTS + far, return_inverse=True)
-        sums = self.log_normalizers(*np.divmod(contexts, CONTEXTS))
+    def _scores(self, near: np.ndarray, far: np.ndarray, row: np.ndarray) -> np.ndarray:
         out = np.empty(len(near), np.float64)
         for a in range(0, len(near), 1 << 16):
             part = slice(a, a + (1 << 16))
-            h = self.predicted(near[part], far[part])
-            out[part] = np.einsum("ij,ij->i", h, self.target[outcome[part]]) + self.bias[outcome[part]]
-        return out - sums[which]
+            out[part] = np.einsum("ij,ij->i", self.predicted(near[part], far[part]), self.table[self.competitors + row[part]])
+        return out
 
+    def log_probabilities(self, near: np.ndarray, far: np.ndarray, outcome: np.ndarray) -> np.ndarray:
+        """Natural log of each outcome's probability; on the first level, contexts that recur are summed over once."""
+        contexts, which = np.unique(near * self.contexts + far, return_inverse=True)
+        above, below, branches = self.levels(outcome)
+        out = self._scores(near, far, above) - self._log_sums(*np.divmod(contexts, self.contexts), 0)[which]
+        for number, places in branches:
+            x1, x2 = near[places], far[places]
+            out[places] += self._scores(x1, x2, below[places]) - self._log_sums(x1, x2, number)
+        return out
 
-def _summed(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
-    """Rows of ``values`` summed by row number."""
+
+def _summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct row numbers and the sum of ``values`` for each."""
     order = np.argsort(rows, kind="stable")
     rows = rows[order]
     first = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
-    out = np.zeros((n, values.shape[1]), np.float32)
-    out[rows[first]] = np.add.reduceat(values[order], first, axis=0)
-    return out
+    return rows[first], np.add.reduceat(values[order], first, axis=0)
 
 
 def with_ends(words: Words) -> Words:
@@ -165,13 +223,14 @@ def model_input(words: Words, found: np.ndarray, vocabulary: Vocabulary) -> tupl
     """For each token, the contexts one and two places before it and its outcome."""
     outcome = np.full(len(found), RARE)
     outcome[found >= 0] = vocabulary.outcomes[found[found >= 0]]
-    endings = START + 1 + (words.tails.astype(np.int64) * 40503 >> 6) % ENDINGS
+    start = vocabulary.start
+    endings = start + 1 + (words.tails.astype(np.int64) * 40503 >> 6) % ENDINGS
     own = np.where(outcome == RARE, endings, outcome)
-    near = np.concatenate(([START], own[:-1]))
+    near = np.concatenate(([start], own[:-1]))
     starts = words.bounds[:-1]
-    near[starts] = START
-    far = np.concatenate(([START], near[:-1]))
-    far[starts] = START
+    near[starts] = start
+    far = np.concatenate(([start], near[:-1]))
+    far[starts] = start
     return near, far, outcome
 
 
@@ -183,36 +242,42 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _learn(texts: DataFrame, vocabulary: Vocabulary, frequency: np.ndarray) -> LogBilinear:
-    """Train on all texts, each task on its own, and average the tasks' weights by their tokens."""
-    context = texts.sparkSession.sparkContext
-    shared = context.broadcast((vocabulary, frequency))
+    """Train on all texts in several rounds, each of which starts from the average of the last one."""
+    model = LogBilinear(frequency)
+    columns = [f"v{k}" for k in range(model.table.shape[1])]
+    for number in range(ROUNDS):
+        shared = texts.sparkSession.sparkContext.broadcast((vocabulary, model))
+        averages = [(F.sum(c) / F.sum("tokens")).cast("float").alias(c) for c in columns]
+        rows = (texts.mapInArrow(_train_batches(shared, number, columns),
+                                 ", ".join(["place int", "tokens bigint"] + [f"{c} double" for c in columns]))
+                .groupBy("place").agg(*averages).toPandas())
+        model.table[rows["place"].to_numpy()] = rows[columns].to_numpy(np.float32)
+        shared.destroy()
+    return model
+
+
+def _train_batches(shared, number: int, columns: list[str]):
+    """Trains on a task's texts and returns the vectors that have changed, times the task's tokens."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, frequency = shared.value
-        model, random, tokens = LogBilinear.start(frequency), np.random.default_rng(11), 0
-        squares = [np.zeros_like(a) for a in model.arrays()]
+        vocabulary, start = shared.value
+        model = copy(start)
+        model.table = start.table.copy()
+        squares, random, tokens = np.zeros_like(model.table), np.random.default_rng(11 + number), 0
         for batch in batches:
             for words in words_of(batch.column(0)):
                 words = with_ends(words)
                 near, far, outcome = model_input(words, vocabulary.find(words.hashes), vocabulary)
-                order = random.permutation(len(outcome))
-                model.train(near[order], far[order], outcome[order], frequency, squares, random)
+                model.train(near, far, outcome, squares, random)
                 tokens += len(outcome)
-        if tokens:
-            weights = np.concatenate([a.ravel() for a in model.arrays()]).astype(np.float64) * tokens
+        changed = np.flatnonzero(squares.any(axis=1)).astype(np.int32)
+        for a in range(0, len(changed), 1 << 14):
+            places = changed[a:a + (1 << 14)]
+            vectors = model.table[places].astype(np.float64) * tokens
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(weights), dtype=np.int32)), pa.array(weights), pa.array(np.full(len(weights), tokens))],
-                ["place", "weight", "tokens"])
-
-    rows = (texts.mapInArrow(train, "place int, weight double, tokens bigint").groupBy("place")
-            .agg((F.sum("weight") / F.sum("tokens")).alias("weight")).toPandas().sort_values("place"))
-    model = LogBilinear.start(frequency)
-    if len(rows):
-        flat, at = rows["weight"].to_numpy(np.float32), 0
-        for a in model.arrays():
-            a[...] = flat[at:at + a.size].reshape(a.shape)
-            at += a.size
-    return model
+                [pa.array(places), pa.array(np.full(len(places), tokens)), *map(pa.array, vectors.T)], ["place", "tokens", *columns])
+
+    return train
 
 
 def _score_batches(shared, total: int, distinct: int, rare_mass: float):
@@ -267,12 +332,13 @@ def score_documents(docs: DataFrame) -> DataFrame:
     counts = write_table(training.mapInArrow(_count_batches, "token bigint, n bigint")
                          .groupBy("token").agg(F.sum("n").alias("n")), f"{root}/counts")
     total, distinct = (int(x or 0) for x in counts.agg(F.sum("n"), F.count("*")).first())
-    top = counts.orderBy(F.desc("n"), "token").limit(KNOWN_COUNTS).toPandas()
-    vocabulary = Vocabulary.of(top["token"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64))
+    size = round(GROWTH * total ** (1 / 3))
+    top = counts.orderBy(F.desc("n"), "token").limit(max(KNOWN_COUNTS, size + 1)).toPandas()
+    vocabulary = Vocabulary.of(top["token"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64), size)
 
-    sums = np.bincount(vocabulary.outcomes, vocabulary.counts, OUTCOMES)
+    sums = np.bincount(vocabulary.outcomes, vocabulary.counts, vocabulary.start)
     sums[RARE] += total - sums.sum()
-    frequency = (sums + 1) / (total + OUTCOMES)
+    frequency = (sums + 1) / (total + len(sums))
     # counts of all words that share the rare outcome, one more for each and for an unseen one
     rare_mass = sums[RARE] + distinct - int((vocabulary.outcomes != RARE).sum()) + 1
     model = _learn(training, vocabulary, frequency)

@@ -4,7 +4,7 @@ from collections import Counter
 
 import numpy as np
 
-from bizlens.llm.lm_scoring import CONTEXTS, OUTCOMES, LogBilinear, score_documents
+from bizlens.llm.lm_scoring import SINGLE, LogBilinear, score_documents
 from tests.llm.texts import ODD, documents, sentence
 
 
@@ -25,13 +25,17 @@ def test_counts_and_base_scores_match_a_direct_count(spark):
 
 def test_probabilities_sum_to_one_and_learning_uses_the_context():
     random = np.random.default_rng(1)
-    near = random.integers(2, 12, 60_000)
+    outcomes = SINGLE + 150  # the rarer ones lie in branches, the last of which isn't full
+    near = random.integers(SINGLE - 20, SINGLE + 10, 60_000)
     outcome = near + 10  # each token is followed by one other
-    frequency = (np.bincount(outcome, minlength=OUTCOMES) + 1) / (len(outcome) + OUTCOMES)
-    model = LogBilinear.start(frequency)
-    squares = [np.zeros_like(a) for a in model.arrays()]
+    frequency = (np.bincount(outcome, minlength=outcomes) + 1) / (len(outcome) + outcomes)
+    model = LogBilinear(frequency)
+    squares = np.zeros_like(model.table)
     for _ in range(4):
-        model.train(near, near, outcome, frequency, squares, random)
-    every = model.log_probabilities(np.full(OUTCOMES, 3), np.full(OUTCOMES, 3), np.arange(OUTCOMES))
-    assert CONTEXTS > OUTCOMES and abs(np.exp(every).sum() - 1) < 1e-3
-    assert model.log_probabilities(near[:500], near[:500], outcome[:500]).mean() > np.log(frequency[outcome[:500]]).mean() + 0.5
+        model.train(near, near, outcome, squares, random)
+    for context in (3, SINGLE, model.start):
+        every = model.log_probabilities(np.full(outcomes, context), np.full(outcomes, context), np.arange(outcomes))
+        assert abs(np.exp(every).sum() - 1) < 1e-3
+    for deep in (outcome >= SINGLE, outcome < SINGLE):
+        learnt = model.log_probabilities(near[deep][:500], near[deep][:500], outcome[deep][:500]).mean()
+        assert learnt > np.log(frequency[outcome[deep][:500]]).mean() + 0.5
