@@ -11,9 +11,10 @@ among them by their counts, so that all probabilities together are 1.
 
 Learning uses noise-contrastive estimation: the model learns to tell real
 tokens from ones drawn from the word frequencies, which needs no sum over the
-outcomes. Training is data-parallel and takes several rounds. In each, every
-task goes through all of its texts from the same start, and the vectors that
-it changed are averaged with those of other tasks by their numbers of tokens.
+outcomes. Training is data-parallel and takes several rounds, each over its
+own share of the documents, so that every text is learnt once. In a round, all
+tasks begin with the same vectors; those that a task changed are then averaged
+with the other tasks' by their numbers of tokens.
 """
 
 from __future__ import annotations
@@ -107,6 +108,7 @@ class LogBilinear:
         self.share = np.concatenate([frequency[:self.single], branches,
                                      deep / np.repeat(branches, self.width)[:len(deep)]])
         self.chance = np.cumsum(self.share)
+        self.expected = np.log(NOISE * self.share).astype(np.float32)
         self.competitors = self.contexts + 2
         random = np.random.default_rng(7)
         self.table = (random.standard_normal((self.competitors + len(self.share), DIMENSIONS + 1)) * 0.1).astype(np.float32)
@@ -134,7 +136,7 @@ class LogBilinear:
     def predicted(self, near: np.ndarray, far: np.ndarray) -> np.ndarray:
         """The vectors expected after each context, with a one that takes in the bias."""
         weights = self.table[self.contexts:self.competitors]
-        out = self.table[near] * weights[0] + self.table[far] * weights[1]
+        out = self.table.take(near, axis=0) * weights[0] + self.table.take(far, axis=0) * weights[1]
         out[:, -1] = 1
         return out
 
@@ -157,14 +159,13 @@ class LogBilinear:
         first, last = self.group(number)
         noise = np.clip(np.searchsorted(self.chance, number + random.random(NOISE)), first, last - 1)
         weights = self.table[self.contexts:self.competitors]
-        c1, c2 = self.table[near], self.table[far]
+        c1, c2 = self.table.take(near, axis=0), self.table.take(far, axis=0)
         h = c1 * weights[0] + c2 * weights[1]
         h[:, -1] = 1
-        t, q = self.table[self.competitors + row], self.table[self.competitors + noise]
-        real = np.einsum("ij,ij->i", h, t) - np.log(NOISE * self.share[row])
-        fake = h @ q.T - np.log(NOISE * self.share[noise])
-        up = (1 / (1 + np.exp(np.clip(real, -30, 30)))).astype(np.float32)
-        down = (1 / (1 + np.exp(-np.clip(fake, -30, 30)))).astype(np.float32)
+        t, q = (self.table.take(self.competitors + x, axis=0) for x in (row, noise))
+        real = np.einsum("ij,ij->i", h, t) - self.expected[row]
+        fake = h @ q.T - self.expected[noise]
+        up, down = _logistic(-real), _logistic(fake)
         dh = up[:, None] * t - down @ q
         dh[:, -1] = 0
         rows, step = _summed(
@@ -204,12 +205,21 @@ class LogBilinear:
         return out
 
 
+def _logistic(x: np.ndarray) -> np.ndarray:
+    """1 / (1 + exp(-x)), in place."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x += 1
+    x *= 0.5
+    return x
+
+
 def _summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct row numbers and the sum of ``values`` for each."""
     order = np.argsort(rows, kind="stable")
     rows = rows[order]
     first = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
-    return rows[first], np.add.reduceat(values[order], first, axis=0)
+    return rows[first], np.add.reduceat(values.take(order, axis=0), first, axis=0)
 
 
 def with_ends(words: Words) -> Words:
@@ -241,12 +251,13 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(counts, pa.int64())], ["token", "n"])
 
 
-def _learn(texts: DataFrame, vocabulary: Vocabulary, frequency: np.ndarray) -> LogBilinear:
-    """Train on all texts in several rounds, each of which starts from the average of the last one."""
+def _learn(docs: DataFrame, vocabulary: Vocabulary, frequency: np.ndarray) -> LogBilinear:
+    """Train on all documents, a share in each round, which starts from the average of the last one."""
     model = LogBilinear(frequency)
     columns = [f"v{k}" for k in range(model.table.shape[1])]
     for number in range(ROUNDS):
-        shared = texts.sparkSession.sparkContext.broadcast((vocabulary, model))
+        shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model))
+        texts = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == number).select("text")
         averages = [(F.sum(c) / F.sum("tokens")).cast("float").alias(c) for c in columns]
         rows = (texts.mapInArrow(_train_batches(shared, number, columns),
                                  ", ".join(["place int", "tokens bigint"] + [f"{c} double" for c in columns]))
@@ -328,8 +339,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     root = fresh_dir(spark, "lm_scoring")
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    training = docs.where(~held_out_rows()).select("text")
-    counts = write_table(training.mapInArrow(_count_batches, "token bigint, n bigint")
+    training = docs.where(~held_out_rows())
+    counts = write_table(training.select("text").mapInArrow(_count_batches, "token bigint, n bigint")
                          .groupBy("token").agg(F.sum("n").alias("n")), f"{root}/counts")
     total, distinct = (int(x or 0) for x in counts.agg(F.sum("n"), F.count("*")).first())
     size = round(GROWTH * total ** (1 / 3))
