@@ -39,3 +39,10 @@ def test_probabilities_sum_to_one_and_learning_uses_the_context():
     for deep in (outcome >= SINGLE, outcome < SINGLE):
         learnt = model.log_probabilities(near[deep][:500], near[deep][:500], outcome[deep][:500]).mean()
         assert learnt > np.log(frequency[outcome[deep][:500]]).mean() + 0.5
+
+
+def test_without_training_texts_every_token_is_unseen(spark):
+    assert score_documents(documents(spark, [])).count() == 0
+    held_out = next(k for k in range(100) if zlib.crc32(str(k).encode()) % 7 == 2)
+    row = score_documents(documents(spark, ["two words"] * (held_out + 1)).where(f"doc_id = {held_out}")).first()
+    assert (row["n_tokens"], row["n_known"], row["train_tokens"], row["base_score"]) == (3, 0, 0, 0) and row["score"] < 0
