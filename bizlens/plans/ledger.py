@@ -378,25 +378,37 @@ def rolling_30day_avg_balance(spark: SparkSession, data: TableInput, days: int =
     """Each customer's end-of-day balance and its mean over the last ``days`` days
     (fewer at the start of the customer's history), to 4 places.
 
-    This is the base of the second allocation option. The sum over the last
-    ``days`` days is the difference of two cumulative sums: the cumulative sum
-    of end-of-day balances is known in closed form inside each block of idle
-    days, and the value ``days`` rows back comes from one ``lag`` over the
-    dense daily rows, which stay partitioned by customer from the expansion.
-    Every row costs O(1), where a sliding frame would re-add ``days`` values.
+    This is the base of the second allocation option. Each day the sum over the
+    last ``days`` days gains that day's balance and loses the one of ``days``
+    days before. Both stay the same for whole runs of days, so a block of days
+    with one balance is cut where the lost balance changes, and the sum follows
+    from its value on the first day of each part. Only active days are sorted;
+    the many calendar days are written out last and never sorted or shuffled.
     """
-    blocks = _daily_blocks(spark, data)
-    expanded = blocks.select(
-        "customer_id", F.col("running").alias("eod_balance"), "_first",
-        (F.col("_cum_end") - F.col("_len") * F.col("running")).alias("_cum_start"),
-        F.posexplode(F.sequence("period", "_until")).alias("_pos", "balance_date"))
-    cum = F.col("_cum_start") + (F.col("_pos") + 1) * F.col("eod_balance")
-    w = Window.partitionBy("customer_id").orderBy("balance_date")
-    with_cum = expanded.withColumn("_cum", cum)
-    window_sum = F.col("_cum") - F.coalesce(F.lag("_cum", days).over(w), F.lit(0).cast("long"))
+    blocks = _daily_blocks(spark, data).withColumn("_cum_start", F.col("_cum_end") - F.col("_len") * F.col("running"))
+    block = "struct(period, _until, running, _cum_start)"
+    nearby = "(PARTITION BY customer_id ORDER BY period RANGE BETWEEN"
+    blocks = blocks.withColumns({
+        "_before": F.expr(f"last({block}) OVER {nearby} UNBOUNDED PRECEDING AND {days} PRECEDING)"),
+        "_recent": F.expr(f"collect_list({block}) OVER {nearby} {days - 1} PRECEDING AND CURRENT ROW)"),
+    })
+    nothing = F.struct(F.date_sub("_first", days).alias("period"), F.date_sub("_first", 1).alias("_until"),
+                       F.lit(0).cast("long").alias("running"), F.lit(0).cast("long").alias("_cum_start"))
+    lost = F.explode(F.concat(F.array(F.coalesce("_before", nothing)), "_recent")).alias("_lost")
+    parts = (blocks.select("customer_id", "period", "_until", "running", "_first", "_cum_start", lost)
+             .withColumns({"_from": F.greatest("period", F.date_add("_lost.period", days)),
+                           "_to": F.least("_until", F.date_add("_lost._until", days))})
+             .where("_from <= _to"))
+    gained_sum = F.col("_cum_start") + (F.datediff("_from", "period") + 1) * F.col("running")
+    lost_sum = (F.col("_lost._cum_start")
+                + (F.datediff("_from", "_lost.period") - days + 1) * F.col("_lost.running"))
+    daily = parts.select(
+        "customer_id", F.col("running").alias("eod_balance"), "_first", (gained_sum - lost_sum).alias("_sum"),
+        (F.col("running") - F.col("_lost.running")).alias("_change"),
+        F.posexplode(F.sequence("_from", "_to")).alias("_pos", "balance_date"))
     window_len = F.least(F.datediff("balance_date", "_first") + 1, F.lit(days))
-    return with_cum.select("customer_id", "balance_date", "eod_balance",
-                           ratio(window_sum, window_len, 4).alias("avg_30d"))
+    return daily.select("customer_id", "balance_date", "eod_balance",
+                        ratio(F.col("_sum") + F.col("_pos") * F.col("_change"), window_len, 4).alias("avg_30d"))
 
 
 ROLLING_30DAY_AVG_BALANCE_SQL = f"""

@@ -1,4 +1,5 @@
 import datetime as dt
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
@@ -118,6 +119,29 @@ def test_allocation_options_match_day_by_day(spark, request, which):
     assert fast == slow
 
 
+@pytest.mark.parametrize("days", [1, 3, 30])
+def test_rolling_mean_sorts_no_calendar_days(spark, days):
+    """Transactions made up for the test: busy weeks, long gaps and a customer with one day."""
+    first = dt.date(2020, 1, 1)
+    active = {1: [0, 1, 2, 3, 5, 8, 40, 41, 71, 72, 150], 2: [10, 39, 40, 41, 69, 70], 3: [90], 4: list(range(60, 120))}
+    rows = [(c, first + dt.timedelta(days=n), "deposit" if n % 3 else "purchase", 7 * n + c) for c, ns in active.items() for n in ns]
+    txns = spark.createDataFrame(rows, "customer_id bigint, txn_date date, txn_type string, txn_amount int")
+    means = ledger.rolling_30day_avg_balance(spark, {"customer_transactions": txns}, days)
+    expected = []
+    for c, ns in active.items():
+        balances = []
+        for n in range(ns[0], 151):
+            moved = (7 * n + c) * (1 if n % 3 else -1) if n in ns else 0
+            balances.append((balances[-1] if balances else 0) + moved)
+            last = balances[-days:]
+            mean = (Decimal(sum(last)) / len(last)).quantize(Decimal("0.0001"), ROUND_HALF_UP)
+            expected.append((c, first + dt.timedelta(days=n), balances[-1], mean))
+    assert sorted(map(tuple, means.collect())) == expected
+    # in the plan, printed from its last step down, the days are written out before any sort is met
+    plan = means._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("Generate posexplode(sequence(") < plan.index("Window")
+
+
 def test_overdrafts_by_hand(spark):
     """Made up for the test: back to zero for a day, deeper within a period, and one that is still open."""
     rows = [(1, _d(1, 2), "purchase", 5), (1, _d(1, 4), "purchase", 5), (1, _d(1, 6), "deposit", 10), (1, _d(1, 7), None, 1),
