@@ -93,6 +93,11 @@ def test_allocation_options(spark, two_customers):
     assert out[1]["option_1_prev_month_end"] == 0
 
 
+def test_allocation_options_write_months_out_in_one_step(spark, two_customers):
+    plan = ledger.allocation_by_option(spark, two_customers)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Generate explode(sequence(") == 1 and "lambda" not in plan
+
+
 def _options_by_days(spark, data, days=30):
     """Brute force: the three options read off the full day-by-day balances."""
     from pyspark.sql import functions as F
