@@ -189,9 +189,16 @@ GROUP BY c.customer_id, n.pizza_name
 
 
 def largest_order(spark: SparkSession, data: TableInput) -> DataFrame:
-    """The delivered order with the most pizzas (smallest order id on a tie)."""
+    """The delivered order with the most pizzas (smallest order id on a tie).
+
+    Only the smallest order id of each size can win, so the top-k gets one row
+    per size. Orders are matched and counted in a stage before it: in the last
+    stage of a report, where all questions share the tasks, few tasks would
+    hold every order.
+    """
     sizes = delivered_items(spark, data).groupBy("order_id").agg(F.count(F.lit(1)).alias("max_pizza_ct"))
-    return top_k(sizes, [F.desc("max_pizza_ct"), F.asc("order_id")], 1)
+    firsts = sizes.groupBy("max_pizza_ct").agg(F.min("order_id").alias("order_id")).select("order_id", "max_pizza_ct")
+    return top_k(firsts, [F.desc("max_pizza_ct"), F.asc("order_id")], 1)
 
 
 LARGEST_ORDER_SQL = DELIVERED_ITEMS_CTE + """
