@@ -22,7 +22,8 @@ def delivered_per_courier(dispatch: DataFrame) -> DataFrame:
 
 def replace_couriers(previous: DataFrame | None, counts: DataFrame) -> DataFrame:
     """The stored counts with those of some couriers replaced."""
-    return counts if previous is None else previous.join(counts, "runner_id", "left_anti").unionByName(counts)
+    current = counts if previous is None else previous.join(counts, "runner_id", "left_anti").unionByName(counts)
+    return current.hint("rebalance", "bucket")
 
 
 def run_courier_load(spark: SparkSession, source: str, table_path: str, checkpoint: str,

ledger_month_end_upsert: shuffle stored rows once per merge

Symptom: A merge shuffled the stored rows and the batch up to seven times: twice to find the customers of the batch, twice to add up and accumulate months, and again to write the buckets.
Evidence: On 9 million transactions the job shuffled 1,145 MB; 645 MB of it is cutting the table into batches, nearly all the rest the merges.
Fix: The stored rows of the touched buckets and the batch are dealt once into ranges of bucket and customer, which serve both the balances and the files. Months are added up in the sorted order that the running balance needs anyway. Daily balances and current plans merge the same way, and stored rows without a customer stay as they are.
Effect: at 1 GB of input CPU 1493 -> 1299 s, shuffle 11.12 -> 7.64 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 3.19 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 415 -> 235 MB; at 6 GB of input CPU 6249 -> 4979 s, shuffle 66.60 -> 45.70 GB, spill 0.00 -> 0.00 GB, read 19.71 -> 18.91 GB, longest task 19 -> 28 s, peak JVM execution memory of a task 772 -> 403 MB; with hot keys, at 1 GB of input CPU 1407 -> 1176 s, shuffle 10.61 -> 7.39 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 2.96 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 419 -> 201 MB.

@@ -20,16 +20,31 @@ def daily_deltas(txns: DataFrame) -> DataFrame:
         F.coalesce(F.sum(signed), F.lit(0).cast("long")).alias("net"), F.count(signed).alias("amounts"))
 
 
-def daily_balances(rows: DataFrame) -> DataFrame:
+def running_totals(rows: DataFrame, customer: list[str], period: str) -> DataFrame:
+    """One row per customer and ``period``: its sums of ``net`` and ``amounts``, and the ``running`` sum up to its end.
+
+    A customer is told apart by the columns ``customer`` and may have several
+    rows for a period. They are added up in the order that the running sum
+    needs anyway, so a task holds its rows once and not also in hash tables.
+    """
+    w = Window.partitionBy(*customer).orderBy(period)
+    same, until = w.rangeBetween(Window.currentRow, 0), w.rangeBetween(Window.unboundedPreceding, 0)
+    totals = rows.withColumns({
+        "net": F.sum("net").over(same), "amounts": F.sum("amounts").over(same),
+        "running": F.sum(F.when(F.col("amounts") > 0, F.col("net"))).over(until),
+        "_row": F.row_number().over(w), "_first_row": F.rank().over(w),
+    })
+    return totals.where("_row = _first_row").drop("_row", "_first_row")
+
+
+def daily_balances(rows: DataFrame, customer: list[str]) -> DataFrame:
     """Balances of customers from all their daily sums; a day may have several.
 
     A late row changes its own day and, through the running sum, every later
     day. A day's balance is NULL while none of its rows has an amount.
     """
-    days = rows.groupBy("customer_id", "txn_date").agg(F.sum("net").alias("net"), F.sum("amounts").alias("amounts"))
-    balance = F.when(F.col("amounts") > 0, F.col("net"))
-    w = Window.partitionBy("customer_id").orderBy("txn_date").rowsBetween(Window.unboundedPreceding, 0)
-    return days.withColumn("balance", balance).withColumn("running_balance", F.sum("balance").over(w))
+    days = running_totals(rows, customer, "txn_date").withColumnRenamed("running", "running_balance")
+    return days.withColumn("balance", F.when(F.col("amounts") > 0, F.col("net")))
 
 
 def run_running_balance(spark: SparkSession, source: str, table_root: str, checkpoint: str,

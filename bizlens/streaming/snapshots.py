@@ -51,33 +51,43 @@ class BucketedTable:
         """Merge ``changes`` unless a batch of this name is in the log.
 
         ``fold`` gets the stored rows of the touched buckets (None at first)
-        and the changes, and returns these buckets' new rows, at least one for
-        each key in the changes.
+        and the changes, both with their ``bucket``. It returns these buckets'
+        new rows, at least one for each key in the changes, with the rows of a
+        bucket in few partitions, as each partition writes its own files.
         """
         log = self._log()
         if batch_id in {line["batch_id"] for line in log}:
             return
         buckets = log[0]["n_buckets"] if log else self.buckets
         version = 1 + (log[-1]["version"] if log else 0)
+        bucket = self._bucket(buckets)
         changes = changes.persist()  # used to find the buckets and to change them
-        touched = [r[0] for r in changes.select(self._bucket(buckets)).distinct().collect()]
+        touched = [r[0] for r in changes.select(bucket).distinct().collect()]
         if touched:
-            updated = fold(self.read(touched), changes).withColumn("bucket", self._bucket(buckets))
-            (updated.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket")
-             .parquet(f"{self.root}/data/v={version}"))
+            stored = self.read(touched)
+            updated = fold(None if stored is None else stored.withColumn("bucket", bucket), changes.withColumn("bucket", bucket))
+            updated.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/data/v={version}")
         changes.unpersist()
         line = self.spark.createDataFrame([(version, batch_id, sorted(touched), buckets)], _LOG)
         line.coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
 
 
-def touched_only(recompute: Callable[[DataFrame], DataFrame], key: str, stored_columns: list[str]) -> Fold:
-    """A fold that recomputes the keys in the changes from their stored columns and keeps all other rows as they are."""
+def touched_only(recompute: Callable[[DataFrame, list[str]], DataFrame], key: str, stored_columns: list[str]) -> Fold:
+    """A fold that recomputes the touched buckets from their stored columns and the changes.
+
+    ``recompute`` gets rows and the columns that tell their owners apart.
+    Sorted into ranges of these, rows are shuffled once: each owner's are
+    together for ``recompute`` and each bucket's for writing. Stored rows
+    without a key have no owner and stay as they are.
+    """
     def fold(previous: DataFrame | None, changes: DataFrame) -> DataFrame:
+        owner = ["bucket", key]
         if previous is None:
-            return recompute(changes)
-        keys = changes.select(key).distinct()
-        again = previous.join(keys, key, "left_semi").select(*stored_columns)
-        return previous.join(keys, key, "left_anti").unionByName(recompute(again.unionByName(changes)))
+            return recompute(changes.repartitionByRange(*owner), owner)
+        stored = previous.where(F.col(key).isNotNull()).select("bucket", *stored_columns)
+        updated = recompute(stored.unionByName(changes).repartitionByRange(*owner), owner)
+        ownerless = previous.where(F.col(key).isNull())
+        return updated if ownerless.isEmpty() else updated.unionByName(ownerless)
 
     return fold
 

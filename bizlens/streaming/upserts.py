@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.functions.dates import month_label
@@ -12,6 +12,7 @@ from bizlens.operators.ranking import last_by
 from bizlens.plans.ledger import debit_signed
 from bizlens.sources.schemas import SCHEMAS
 from bizlens.sources.tables import fresh_dir, load
+from bizlens.streaming.running_balance import running_totals
 from bizlens.streaming.snapshots import BucketedTable, Fold, arrivals, touched_only
 
 Batch = tuple[str, DataFrame | str]
@@ -51,14 +52,10 @@ def monthly_deltas(txns: DataFrame) -> DataFrame:
         F.coalesce(F.sum(signed), F.lit(0).cast("long")).alias("net"), F.count(signed).alias("amounts"))
 
 
-def month_end_balances(rows: DataFrame) -> DataFrame:
+def month_end_balances(rows: DataFrame, customer: list[str]) -> DataFrame:
     """Month-end balances of customers from all their monthly sums; a late row moves its month and all later ones."""
-    months = rows.groupBy("customer_id", "month").agg(F.sum("net").alias("net"), F.sum("amounts").alias("amounts"))
-    w = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    return months.withColumns({
-        "month_beginning": month_label("month"),
-        "eom_balance": F.sum(F.when(F.col("amounts") > 0, F.col("net"))).over(w),
-    })
+    months = running_totals(rows, customer, "month").withColumnRenamed("running", "eom_balance")
+    return months.withColumn("month_beginning", month_label("month"))
 
 
 def merge_month_end(spark: SparkSession, table_root: str, batches: Iterable[Batch]) -> DataFrame:
@@ -82,9 +79,9 @@ def month_end_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> Da
 CURRENT_PLAN_COLUMNS = ["customer_id", "plan_id", "plan_name", "start_date"]
 
 
-def latest_plans(events: DataFrame) -> DataFrame:
-    """Each customer's latest event by (start_date, plan_id)."""
-    return last_by(events, ["customer_id"], ["start_date", "plan_id"], ["plan_id", "plan_name", "start_date"])
+def latest_plans(events: DataFrame, customer: Sequence[str] = ("customer_id",)) -> DataFrame:
+    """The latest event by (start_date, plan_id) of each customer, told apart by the columns ``customer``."""
+    return last_by(events, customer, ["start_date", "plan_id"], ["plan_id", "plan_name", "start_date"])
 
 
 def merge_current_plan(spark: SparkSession, table_root: str, batches: Iterable[Batch], plans: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ import pytest
 from bizlens.plans import delivery, ledger, subscription
 from bizlens.streaming.courier_load import run_courier_load
 from bizlens.streaming.running_balance import run_running_balance, running_balance_stream
-from bizlens.streaming.upserts import merge_current_plan, merge_month_end
+from bizlens.streaming.snapshots import touched_only
+from bizlens.streaming.upserts import merge_current_plan, merge_month_end, month_end_balances
 from bizlens.sources.tables import load
 from tests.compare import normalise
 
@@ -144,6 +145,24 @@ def test_a_merge_that_failed_is_done_again(spark, scratch_dir):
     assert table.applied_batches() == {"first", "second", "none"}
 
 
+def test_a_merge_shuffles_stored_rows_once(spark):
+    fold = touched_only(month_end_balances, "customer_id", ["customer_id", "month", "net", "amounts"])
+    columns = "bucket int, customer_id bigint, month date, net bigint, amounts bigint"
+    # monthly sums made up for the test
+    changes = spark.createDataFrame([(0, 1, dt.date(2020, 1, 1), 5, 1)], columns)
+    stored = spark.createDataFrame([(0, 1, dt.date(2020, 1, 1), 3, 1), (0, 2, dt.date(2020, 1, 1), 4, 1)], columns)
+    for updated in (fold(None, changes), fold(stored, changes)):
+        assert updated._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
+def test_later_batches_leave_stored_rows_without_a_customer_as_they_are(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "table")
+    batches = [(str(k), _transactions(spark, rows)) for k, rows in enumerate(
+        ([(None, 10), (1, 5), (2, 1)], [(None, 20), (1, 7), (1, 7)], [(1, 1)], []))]
+    out = merge_month_end(spark, root, batches)
+    assert sorted((r["customer_id"] or 0, r["eom_balance"]) for r in out.collect()) == [(0, 10), (0, 20), (1, 20), (2, 1)]
+
+
 def test_arrivals_hold_every_row_once(spark, odd):
     from bizlens.sources import SCHEMAS
     from bizlens.streaming.snapshots import arrivals
